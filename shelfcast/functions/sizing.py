@@ -1,0 +1,22 @@
+"""Size checks that guard broadcast joins.
+
+A broadcast is only safe for a side whose size is bounded. These helpers
+count at most ``max_rows + 1`` rows of the candidate side (a cheap, early
+terminating job on a small table) and hint a broadcast only under the bound;
+above it the plan falls back to a shuffled join chosen by the planner, where
+adaptive execution may still switch to a broadcast from runtime statistics.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
