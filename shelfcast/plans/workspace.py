@@ -70,10 +70,28 @@ class RetailWorkspace:
 
     # ----- shared derived tables --------------------------------------------------------
     def _shared(self, name: str, build, level=StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+        """Build a shared table once and persist it.
+
+        The table's own plan is planned without adaptive re-planning, so its
+        output partitioning is fixed: the panel, built clustered by series,
+        reports that clustering to the queries reading it, and their series
+        windows and per-series aggregates add no exchange. Queries over the
+        persisted table still run adaptively.
+        """
         with self._lock:
             df = self._cache.get(name)
             if df is None:
-                df = build().persist(level)
+                plan = build()
+                key = "spark.sql.adaptive.enabled"
+                old = self.spark.conf.get(key, None)
+                self.spark.conf.set(key, "false")
+                try:
+                    df = plan.persist(level)
+                finally:
+                    if old is None:
+                        self.spark.conf.unset(key)
+                    else:
+                        self.spark.conf.set(key, old)
                 self._cache[name] = df
             return df
 
