@@ -39,16 +39,17 @@ def cents_to_dollars(cents: Column) -> Column:
 def div_round(num: Column, den: Column, digits: int = 0) -> Column:
     """Exact num / den for integer columns, rounded half away from zero to ``digits`` decimals.
 
-    NULL when den is 0 or either side is NULL.
+    Computed in 38-digit decimals, so large sums do not overflow. NULL when den
+    is 0 or either side is NULL.
     """
     scale = 10 ** digits
-    n = num.cast("long") * F.lit(scale)
-    d = den.cast("long")
-    a = F.abs(n) * 2 + F.abs(d)
-    b = F.when(d != 0, F.abs(d) * 2)
-    q = ((a - a % b) / b).cast("long")
+    n = num.cast("decimal(38,0)") * F.lit(scale).cast("decimal(20,0)")
+    d = den.cast("decimal(38,0)")
+    a = F.abs(n) * F.lit(2) + F.abs(d)
+    b = F.when(d != 0, F.abs(d) * F.lit(2))
+    q = (a - a % b) / b
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    return signed.cast("double") / F.lit(float(scale))
+    return (signed.cast("double") / F.lit(float(scale))).cast("double")
 
 
 def round_half_up(x: Column, digits: int) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import inventory, panel
+from shelfcast.operators import diagnostics, inventory, panel
 from shelfcast.plans.workspace import RetailWorkspace
 
 
@@ -53,3 +53,76 @@ def reorder_now(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which series each store must reorder now, how many units, and at what cost."""
     ws = _ws(spark, source_dir)
     return inventory.purchase_orders(inventory.stock_status(ws.historical_policy(), ws.current_stock()))
+
+
+# ----- layout and demand diagnostics -----------------------------------------------------
+
+def schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns and types of the three raw inputs, to check files match the expected layout."""
+    ws = _ws(spark, source_dir)
+    return diagnostics.schema_profile(spark, {n: ws.raw(n) for n in ("sales_train", "calendar", "sell_prices")})
+
+
+def price_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.price_quality_audit(_ws(spark, source_dir).raw("sell_prices"))
+
+
+def series_lifespan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.series_lifespan(_ws(spark, source_dir).master())
+
+
+def zero_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.zero_inflation(_ws(spark, source_dir).master())
+
+
+def demand_classification(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.demand_classification(_ws(spark, source_dir).master())
+
+
+def department_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.department_revenue_share(_ws(spark, source_dir).master())
+
+
+def store_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.store_ranking(_ws(spark, source_dir).master())
+
+
+def store_day_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.store_day_outliers(_ws(spark, source_dir).master())
+
+
+def top_sales_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.top_sales_days(_ws(spark, source_dir).master())
+
+
+def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.weekday_profile(_ws(spark, source_dir).master())
+
+
+def snap_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.snap_uplift(_ws(spark, source_dir).master())
+
+
+def event_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.event_impact(_ws(spark, source_dir).master())
+
+
+def holiday_surge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.holiday_surge(_ws(spark, source_dir).master())
+
+
+def monthly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.monthly_seasonality(_ws(spark, source_dir).master())
+
+
+def weekend_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.weekend_effect(_ws(spark, source_dir).master())
+
+
+def store_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.store_yoy_growth(_ws(spark, source_dir).master())
+
+
+def event_eve_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return diagnostics.event_eve_sales(ws.master(), ws.raw("calendar"))
