@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import diagnostics, inventory, panel
+from shelfcast.operators import diagnostics, inventory, panel, pricing, segmentation
 from shelfcast.plans.workspace import RetailWorkspace
 
 
@@ -126,3 +126,74 @@ def store_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 def event_eve_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _ws(spark, source_dir)
     return diagnostics.event_eve_sales(ws.master(), ws.raw("calendar"))
+
+
+# ----- prices and promotions -------------------------------------------------------------
+
+def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ws(spark, source_dir).price_history()
+
+
+def arc_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return pricing.arc_elasticity(ws.master(), ws.price_history())
+
+
+def promo_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return pricing.promo_volume(ws.master(), ws.price_history())
+
+
+def price_sensitive_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return pricing.price_sensitive_items(ws.master(), ws.price_history())
+
+
+def price_rigidity(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return pricing.price_rigidity(ws.price_history(), ws.raw("calendar"))
+
+
+def cannibalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return pricing.cannibalization(ws.master(), ws.price_history())
+
+
+def discount_erosion(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return pricing.discount_erosion(ws.master(), ws.price_history())
+
+
+def category_price_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.category_price_position(_ws(spark, source_dir).master())
+
+
+# ----- segmentation -----------------------------------------------------------------------
+
+def abc_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.abc_classes(_ws(spark, source_dir).master())
+
+
+def xyz_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.xyz_classes(_ws(spark, source_dir).master())
+
+
+def abc_xyz_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _ws(spark, source_dir).master()
+    return segmentation.abc_xyz_matrix(segmentation.abc_classes(m), segmentation.xyz_classes(m))
+
+
+def abc_xyz_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.abc_xyz_summary(abc_xyz_matrix(spark, source_dir))
+
+
+def dead_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.dead_stock(_ws(spark, source_dir).master())
+
+
+def pareto_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.pareto_concentration(_ws(spark, source_dir).master())
+
+
+def pareto_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segmentation.pareto_curve(_ws(spark, source_dir).master())

@@ -70,7 +70,10 @@ def unpivot_sales(wide: DataFrame, keep_nulls: bool = False, partitions: int | N
     days = day_columns(wide)
     nums = [int(c[2:]) for c in days]
     deduped = dedupe_wide(wide, partitions)
-    exploded = deduped.select(*ID_COLUMNS, F.posexplode(F.array(*days)).alias("_pos", "sales"))
+    # One parsed SQL expression instead of one Column object per day keeps driver-side
+    # planning of a file with thousands of day columns fast.
+    day_array = F.expr("array(" + ", ".join(f"`{c}`" for c in days) + ")")
+    exploded = deduped.select(*ID_COLUMNS, F.posexplode(day_array).alias("_pos", "sales"))
     if nums == list(range(1, len(nums) + 1)):
         day_num = (F.col("_pos") + 1).cast("int")
     else:
