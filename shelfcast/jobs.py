@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import diagnostics, inventory, panel, pricing, segmentation
+from shelfcast.operators import diagnostics, features, inventory, panel, pricing, segmentation
 from shelfcast.plans.workspace import RetailWorkspace
 
 
@@ -197,3 +197,86 @@ def pareto_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pareto_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return segmentation.pareto_curve(_ws(spark, source_dir).master())
+
+
+# ----- features ----------------------------------------------------------------------------
+
+def sales_lags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.sales_lags(_ws(spark, source_dir).master())
+
+
+def rolling_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.rolling_stats(_ws(spark, source_dir).master())
+
+
+def exponential_smoothing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.exponential_smoothing(_ws(spark, source_dir).master())
+
+
+def sale_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.sale_recency(_ws(spark, source_dir).master())
+
+
+def target_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.target_encoding(_ws(spark, source_dir).master())
+
+
+def out_of_fold_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.out_of_fold_encoding(_ws(spark, source_dir).master())
+
+
+def build_feature_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model-ready daily feature table, written for training jobs."""
+    ws = _ws(spark, source_dir)
+    return ws.publish(features.feature_store(ws.master(), ws.price_history()), "vw_model_feature_store")
+
+
+def train_val_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return features.train_val_test_split(ws.master(), ws.calendar_clean())
+
+
+def build_enriched_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ws(spark, source_dir).enriched()
+
+
+def calendar_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = features.calendar_features(_ws(spark, source_dir).enriched())
+    return df.select("id", "d", "date", "day_of_month", "day_of_week", "quarter", "is_weekend", "is_month_start",
+                     "is_month_end")
+
+
+def discount_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = features.discount_features(_ws(spark, source_dir).enriched())
+    return df.select("id", "d", "sell_price", "rolling_max_price", "price_discount_pct", "is_on_sale")
+
+
+def price_ratio_feature(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = features.price_ratio_feature(_ws(spark, source_dir).enriched())
+    return df.select("id", "d", "sell_price", "price_ratio_vs_category")
+
+
+def lag_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = features.lag_features(_ws(spark, source_dir).enriched())
+    return df.select("id", "d", "sales", "lag_7", "lag_14", "lag_28")
+
+
+def rolling_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = features.rolling_features(features.lag_features(_ws(spark, source_dir).enriched()))
+    return df.select("id", "d", "lag_7", "rolling_mean_7", "rolling_std_7", "rolling_mean_28", "rolling_std_28")
+
+
+def ewma_feature(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = features.lag_features(_ws(spark, source_dir).enriched()).select(
+        "store_id", "item_id", "id", "d", "date", "lag_7")
+    return features.ewma_feature(base).select("id", "d", "lag_7", "ewma_7")
+
+
+def activity_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    df = features.activity_features(_ws(spark, source_dir).enriched())
+    return df.select("id", "d", "sales", "has_sale", "active_days_ratio_14d")
+
+
+def build_model_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The model stage's full feature frame, persisted for fitting."""
+    return _ws(spark, source_dir).model_features().select(*features.MODEL_FRAME_COLUMNS)

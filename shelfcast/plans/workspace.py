@@ -110,6 +110,11 @@ class RetailWorkspace:
         return self._shared("enriched", lambda: enriched_panel(
             self.raw("sales_train"), self.raw("calendar"), self.raw("sell_prices"), self.partitions))
 
+    def model_features(self) -> DataFrame:
+        """The enriched panel with every model feature, persisted for fitting."""
+        from shelfcast.operators.features import build_features
+        return self._shared("model_features", lambda: build_features(self.enriched()))
+
     def price_history(self) -> DataFrame:
         from shelfcast.operators.panel import price_history
         return self._shared("price_history", lambda: price_history(self.raw("sell_prices")))
