@@ -9,10 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import diagnostics, features, inventory, panel, pricing, segmentation
+from shelfcast.config import BACKTEST_RUN, LIVE_RUN
+from shelfcast.operators import (diagnostics, features, forecast_eval, inventory, panel, pricing, reconcile, reports,
+                                 segmentation)
 from shelfcast.plans.workspace import RetailWorkspace
 
 
+# First day of the backtest evaluation period (the 28 days before the live run).
+BACKTEST_CUTOFF = "2023-12-30"
+
+
 def _ws(spark: SparkSession, source_dir: str) -> RetailWorkspace:
     return RetailWorkspace.open(spark, source_dir)
 
@@ -280,3 +286,157 @@ def activity_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_model_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The model stage's full feature frame, persisted for fitting."""
     return _ws(spark, source_dir).model_features().select(*features.MODEL_FRAME_COLUMNS)
+
+
+# ----- forecasts, reconciliation and the forecast policy ----------------------------------
+
+def _live(ws: RetailWorkspace, run_id: str = LIVE_RUN) -> DataFrame:
+    return ws.forecast_run(run_id)
+
+
+def reconcile_proportional(spark: SparkSession, source_dir: str, run_id: str = LIVE_RUN) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return reconcile.reconcile_proportional(_live(ws, run_id), ws.series_attributes())
+
+
+def forecast_summary(spark: SparkSession, source_dir: str, run_id: str = LIVE_RUN) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    rec = reconcile.reconcile_proportional(_live(ws, run_id), ws.series_attributes())
+    return inventory.forecast_summary(rec, ws.raw("sell_prices"), ws.raw("calendar"))
+
+
+def inventory_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return inventory.inventory_policy(forecast_summary(spark, source_dir), ws.current_stock())
+
+
+def policy_scenario_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return inventory.policy_scenario_sweep(forecast_summary(spark, source_dir), ws.current_stock(),
+                                           ws.raw("policy_scenarios"))
+
+
+def class_service_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return inventory.class_service_policy(forecast_summary(spark, source_dir), ws.current_stock(),
+                                          segmentation.abc_classes(ws.master()))
+
+
+def newsvendor_fractile(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return inventory.newsvendor_fractile(forecast_summary(spark, source_dir), ws.series_attributes())
+
+
+def newsvendor_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    summary = forecast_summary(spark, source_dir)
+    return inventory.newsvendor_quantity(newsvendor_fractile(spark, source_dir), summary)
+
+
+def network_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.network_kpis(inventory_policy(spark, source_dir))
+
+
+def critical_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.critical_alerts(inventory_policy(spark, source_dir))
+
+
+def status_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return reports.status_by_department(inventory_policy(spark, source_dir), ws.series_attributes())
+
+
+def item_policy_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.item_policy_lookup(inventory_policy(spark, source_dir))
+
+
+def status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.status_distribution(inventory_policy(spark, source_dir))
+
+
+def stock_ratio_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.stock_ratio_zones(inventory_policy(spark, source_dir))
+
+
+def hierarchy_totals(spark: SparkSession, source_dir: str, run_id: str = LIVE_RUN) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return reconcile.hierarchy_totals(_live(ws, run_id), ws.series_attributes())
+
+
+def reconcile_top_down(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile.reconcile_top_down(_ws(spark, source_dir).master())
+
+
+def reconcile_ols(spark: SparkSession, source_dir: str, run_id: str = LIVE_RUN) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    sb, ub = reconcile.ols_inputs(ws.master(), _live(ws, run_id), ws.series_attributes())
+    return reconcile.reconcile_ols(sb, ub)
+
+
+def prediction_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.prediction_band(_live(_ws(spark, source_dir)))
+
+
+def sales_forecast_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return reports.sales_forecast_trend(ws.master(), _live(ws))
+
+
+def moving_average_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.moving_average_baseline(_ws(spark, source_dir).master())
+
+
+def baseline_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _ws(spark, source_dir).master()
+    return reports.baseline_forecasts(m, features.exponential_smoothing(m))
+
+
+# ----- historical store reports -------------------------------------------------------------
+
+def perishable_fractile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inventory.perishable_fractile(_ws(spark, source_dir).historical_policy())
+
+
+def overstock_capital(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return inventory.overstock_capital_by_store(inventory.stock_status(ws.historical_policy(), ws.current_stock()))
+
+
+def stockout_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    status = inventory.stock_status(ws.historical_policy(), ws.current_stock())
+    return inventory.stockout_revenue_by_store(status, ws.historical_policy())
+
+
+def store_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    status = inventory.stock_status(ws.historical_policy(), ws.current_stock())
+    return inventory.store_scorecard(status, ws.historical_policy())
+
+
+# ----- forecast accuracy ------------------------------------------------------------------------
+
+def _evaluation(ws: RetailWorkspace, cutoff: str = BACKTEST_CUTOFF, run_id: str = BACKTEST_RUN) -> DataFrame:
+    return forecast_eval.evaluation_rows(ws.master(), ws.forecast_run(run_id), cutoff)
+
+
+def wape_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast_eval.wape_comparison(_evaluation(_ws(spark, source_dir)))
+
+
+def store_rmsse(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return forecast_eval.store_rmsse(ws.master(), _evaluation(ws), BACKTEST_CUTOFF)
+
+
+def series_rmsse(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return forecast_eval.series_rmsse(ws.master(), _evaluation(ws), BACKTEST_CUTOFF)
+
+
+def forecast_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast_eval.forecast_metrics(_evaluation(_ws(spark, source_dir)))
+
+
+def wrmsse(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return forecast_eval.wrmsse(ws.master(), ws.forecast_run(BACKTEST_RUN), BACKTEST_CUTOFF)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import div_round, to_cents
+
 
 def forecast_run(forecasts: DataFrame, run_id: str, drop_null: bool = True) -> DataFrame:
     """Rows of one forecast run, one per (store_id, item_id, date); repeated rows are copies."""
@@ -13,3 +15,115 @@ def forecast_run(forecasts: DataFrame, run_id: str, drop_null: bool = True) -> D
         rows = rows.filter(F.col("predicted_sales").isNotNull())
     return rows.dropDuplicates(["store_id", "item_id", "date"]).select(
         "store_id", "item_id", "date", "predicted_sales")
+
+
+def evaluation_rows(master: DataFrame, forecast: DataFrame, cutoff: str) -> DataFrame:
+    """Panel rows from the cutoff on, inner-joined to the forecast of the same series and date."""
+    return master.filter(F.col("date") >= F.lit(cutoff).cast("date")).join(
+        forecast, ["store_id", "item_id", "date"], "inner")
+
+
+def wape_comparison(evaluation: DataFrame) -> DataFrame:
+    """Per department: WAPE of the forecast against a store-department mean baseline (rounded to 0.1)."""
+    s = F.col("sales").cast("long")
+    base = evaluation.groupBy("store_id", "dept_id").agg(
+        div_round(F.sum(s), F.count("*"), 1).alias("baseline"))
+    j = evaluation.join(base, ["store_id", "dept_id"], "inner")
+    agg = j.groupBy("dept_id").agg(
+        F.sum(s).alias("total_actual_units"),
+        F.sum(F.abs(F.col("sales") - F.col("predicted_sales"))).alias("_fe"),
+        F.sum(F.abs(F.col("sales") - F.col("baseline"))).alias("_be"))
+    tot = F.col("total_actual_units")
+    return agg.select("dept_id", "total_actual_units",
+                      F.when(tot != 0, F.round(F.col("_fe") * 100 / tot, 2)).alias("forecast_wape_pct"),
+                      F.when(tot != 0, F.round(F.col("_be") * 100 / tot, 2)).alias("baseline_wape_pct"))
+
+
+def history_scale(master: DataFrame, cutoff: str) -> DataFrame:
+    """Per series: mean squared first difference of its panel rows before the cutoff, and their count."""
+    hist = master.filter(F.col("date") < F.lit(cutoff).cast("date"))
+    w = Window.partitionBy("store_id", "item_id").orderBy("date")
+    d = hist.select("store_id", "item_id", (F.col("sales") - F.lag("sales").over(w)).cast("long").alias("_d"))
+    return d.groupBy("store_id", "item_id").agg(
+        F.count("*").alias("history_rows"),
+        (F.sum(F.col("_d") * F.col("_d")) / F.count("_d")).alias("scale"))
+
+
+def store_rmsse(master: DataFrame, evaluation: DataFrame, cutoff: str) -> DataFrame:
+    """Per store: mean RMSSE of the forecast over series with a positive history scale."""
+    mse = evaluation.groupBy("store_id", "item_id").agg(
+        F.avg((F.col("sales") - F.col("predicted_sales")) ** 2).alias("mse"))
+    j = mse.join(history_scale(master, cutoff), ["store_id", "item_id"], "inner").filter(F.col("scale") > 0)
+    return j.groupBy("store_id").agg(F.count("*").alias("evaluated_skus"),
+                                     F.round(F.avg(F.sqrt(F.col("mse") / F.col("scale"))), 4).alias("mean_rmsse_score"))
+
+
+def series_rmsse(master: DataFrame, evaluation: DataFrame, cutoff: str) -> DataFrame:
+    """RMSSE per series; plain RMSE when the history has under 2 rows or a zero scale."""
+    mse = evaluation.groupBy("store_id", "item_id").agg(
+        F.avg((F.col("sales") - F.col("predicted_sales")) ** 2).alias("mse"))
+    j = mse.join(history_scale(master, cutoff), ["store_id", "item_id"], "left")
+    flat = F.col("history_rows").isNull() | (F.col("history_rows") < 2) | F.col("scale").isNull() | (F.col("scale") == 0)
+    return j.select("store_id", "item_id",
+                    F.when(flat, F.sqrt("mse")).otherwise(F.sqrt(F.col("mse") / F.col("scale"))).alias("rmsse"))
+
+
+def forecast_metrics(evaluation: DataFrame, by: str = "dept_id") -> DataFrame:
+    """MAE, RMSE, WAPE and SMAPE of clipped forecasts per group, plus WAPE of the raw forecasts."""
+    y = F.col("sales").cast("double")
+    p = F.when(F.col("predicted_sales") < 0, F.lit(0.0)).otherwise(F.col("predicted_sales"))
+    err = F.abs(y - p)
+    den = (F.abs(y) + p) / 2
+    sm = F.when(den == 0, F.lit(0.0)).otherwise(F.lit(100.0) * err / den)
+    agg = evaluation.groupBy(by).agg(
+        F.avg(err).alias("_mae"), F.avg(err * err).alias("_mse"), F.sum(err).alias("_ae"), F.sum(y).alias("_y"),
+        F.avg(sm).alias("_sm"), F.sum(F.abs(y - F.col("predicted_sales"))).alias("_rae"))
+    wape = F.when(F.col("_y") <= 0, F.lit(0.0)).otherwise(F.col("_ae") * 100 / F.col("_y"))
+    raw = F.when(F.col("_y") <= 0, F.lit(0.0)).otherwise(F.col("_rae") * 100 / F.col("_y"))
+    return agg.select(by, F.round("_mae", 4).alias("mae"), F.round(F.sqrt("_mse"), 4).alias("rmse"),
+                      F.round(wape, 2).alias("wape_pct"), F.round("_sm", 2).alias("smape_pct"),
+                      F.round(raw, 2).alias("raw_wape_pct"))
+
+
+# Hierarchy levels of the accuracy score, as (level, node expression).
+WRMSSE_LEVELS = [
+    ("total", "'all'"), ("state", "state_id"), ("store", "store_id"), ("cat", "cat_id"), ("dept", "dept_id"),
+    ("store_dept", "concat_ws('|', store_id, dept_id)"), ("item", "item_id"),
+    ("series", "concat_ws('|', store_id, item_id)"),
+]
+
+
+def wrmsse(master: DataFrame, forecast: DataFrame, cutoff: str, horizon: int = 28) -> DataFrame:
+    """Revenue-weighted RMSSE per hierarchy level and the mean over levels ('all').
+
+    Series rows are expanded to their eight hierarchy nodes and aggregated per
+    node and day in one shuffle; scales, errors and weights are then per node.
+    """
+    cut = F.lit(cutoff).cast("date")
+    end = F.date_add(cut, horizon)
+    nodes = F.explode(F.array(*[F.struct(F.lit(n).alias("level"), F.expr(c).cast("string").alias("node"))
+                                for n, c in WRMSSE_LEVELS])).alias("_ln")
+    rows = master.filter(F.col("date") < end).join(forecast, ["store_id", "item_id", "date"], "left")
+    daily = rows.select("date", "store_id", "item_id", "state_id", "cat_id", "dept_id", F.col("sales").cast("long").alias("s"),
+                        F.coalesce("predicted_sales", F.lit(0.0)).alias("p"),
+                        to_cents(F.col("daily_revenue")).alias("c")).select("date", "s", "p", "c", nodes) \
+        .groupBy(F.col("_ln.level").alias("level"), F.col("_ln.node").alias("node"), "date") \
+        .agg(F.sum("s").alias("s"), F.sum("p").alias("p"), F.sum("c").alias("c"))
+    w = Window.partitionBy("level", "node").orderBy("date")
+    hist = daily.filter(F.col("date") < cut)
+    started = hist.withColumn("_first", F.min(F.when(F.col("s") > 0, F.col("date"))).over(
+        Window.partitionBy("level", "node"))).filter(F.col("date") >= F.col("_first"))
+    diffs = started.select("level", "node", (F.col("s") - F.lag("s").over(w)).alias("_d"))
+    scale = diffs.groupBy("level", "node").agg((F.sum(F.col("_d") * F.col("_d")) / F.count("_d")).alias("scale"))
+    ev = daily.filter(F.col("date") >= cut).groupBy("level", "node").agg(
+        F.avg((F.col("s") - F.col("p")) ** 2).alias("mse"))
+    rev = hist.filter(F.col("date") >= F.date_sub(cut, horizon)).groupBy("level", "node").agg(
+        F.sum("c").alias("rev"))
+    j = scale.filter(F.col("scale") > 0).join(ev, ["level", "node"], "inner").join(rev, ["level", "node"], "left") \
+        .fillna(0, ["rev"])
+    lv = j.groupBy("level").agg(F.sum(F.col("rev")).alias("_lrev"))
+    per = j.join(lv, "level").select("level", (F.when(F.col("_lrev") != 0, F.col("rev") / F.col("_lrev"))
+                                               * F.sqrt(F.col("mse") / F.col("scale"))).alias("_wr"))
+    levels = per.groupBy("level").agg(F.sum("_wr").alias("wrmsse"))
+    overall = levels.agg(F.avg("wrmsse").alias("wrmsse")).select(F.lit("all").alias("level"), "wrmsse")
+    return levels.unionByName(overall)
