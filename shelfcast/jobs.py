@@ -8,11 +8,14 @@ builds the master panel and other shared tables once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.config import BACKTEST_RUN, LIVE_RUN
-from shelfcast.operators import (diagnostics, features, forecast_eval, inventory, panel, pricing, reconcile, reports,
-                                 segmentation)
+from shelfcast.operators import (diagnostics, exports, features, forecast_eval, inventory, panel, pricing, quality,
+                                 reconcile, reports, segmentation)
 from shelfcast.plans.workspace import RetailWorkspace
+from shelfcast.sources.tables import table_path
+from shelfcast.streaming import feed
 
 
 # First day of the backtest evaluation period (the 28 days before the live run).
@@ -440,3 +443,108 @@ def forecast_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def wrmsse(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _ws(spark, source_dir)
     return forecast_eval.wrmsse(ws.master(), ws.forecast_run(BACKTEST_RUN), BACKTEST_CUTOFF)
+
+
+# ----- data quality and the upload feed ------------------------------------------------------
+
+def trim_prelaunch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.trim_prelaunch(_ws(spark, source_dir).master())
+
+
+def sales_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return quality.sales_quality_audit(ws.raw("sales_train"), ws.raw("calendar"), ws.raw("sell_prices"))
+
+
+def stock_count_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.stock_count_quality(_ws(spark, source_dir).raw("stock_counts"))
+
+
+def sales_feed_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invalid feed rows with their reason, written to the quarantine table."""
+    ws = _ws(spark, source_dir)
+    q = quality.sales_feed_quarantine(ws.raw("sales_feed"), ws.series_attributes())
+    return ws.publish(q, "sales_feed_quarantine")
+
+
+def feed_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.feed_arrival_lag(_ws(spark, source_dir).raw("sales_feed"))
+
+
+def _feed_winners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the feed merge stream over the feed folder once (resumable from its checkpoint)."""
+    ws = _ws(spark, source_dir)
+    name = f"feed_winners_{abs(hash(ws.run_dir())) % 10**8}"
+    if not spark.catalog.tableExists(name):
+        query = feed.upsert_stream(spark, table_path(source_dir, "sales_feed"), ws.series_attributes(),
+                                   ws.table_path(f"{name}_checkpoint"), name, once=True)
+        query.awaitTermination()
+    return spark.table(name)
+
+
+def sales_feed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merged feed rows (latest report wins); the daily fact with them is written as a table."""
+    ws = _ws(spark, source_dir)
+    winners = _feed_winners(spark, source_dir)
+    fact = ws.master().select("store_id", "item_id", "date", "sales")
+    ws.publish(feed.merge_into_daily_fact(fact, winners), "fact_daily_sales_merged")
+    return winners
+
+
+def feed_store_day_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feed.store_day_totals(_feed_winners(spark, source_dir))
+
+
+def live_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return feed.live_accuracy(_feed_winners(spark, source_dir), _live(ws))
+
+
+# ----- loading, exports and publishing --------------------------------------------------------
+
+def load_sales_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated unpivot of the wide sales file, written as the long daily fact."""
+    ws = _ws(spark, source_dir)
+    return ws.publish(panel.daily_sales_fact(ws.raw("sales_train")), "fact_daily_sales")
+
+
+def select_series(spark: SparkSession, source_dir: str, dept: str = "HOBBIES_2") -> DataFrame:
+    """Wide rows of a chosen item list; here every item of one department, chosen with a semi-join."""
+    wide = _ws(spark, source_dir).raw("sales_train")
+    items = wide.filter(F.col("dept_id") == dept).select("item_id").distinct()
+    return exports.select_series(wide, items)
+
+
+def encode_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.category_codes(_ws(spark, source_dir).raw("sales_train"))
+
+
+def export_sample(spark: SparkSession, source_dir: str, n: int = 5000) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return exports.export_sample(ws.master(), ws.table_path("master_sample_csv"), n)
+
+
+def publish_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    m = ws.master()
+    return exports.publish_star_schema(ws, m, ws.calendar_clean(), segmentation.abc_classes(m),
+                                       segmentation.xyz_classes(m))
+
+
+def export_fact_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the recommendation and reconciled-forecast facts; return the recommendation read back by name."""
+    ws = _ws(spark, source_dir)
+    rec = reconcile.reconcile_proportional(_live(ws), ws.series_attributes())
+    summary = inventory.forecast_summary(rec, ws.raw("sell_prices"), ws.raw("calendar"))
+    policy = inventory.inventory_policy(summary, ws.current_stock())
+    ws.publish(rec, "Fact_Daily_Sales_Reconciled")
+    ws.publish(policy, "Fact_Inventory_Recommender")
+    return spark.table("Fact_Inventory_Recommender")
+
+
+def approx_demand_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.approx_demand_quantiles(_ws(spark, source_dir).master())
+
+
+def approx_active_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.approx_active_items(_ws(spark, source_dir).master())
