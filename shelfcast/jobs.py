@@ -7,12 +7,14 @@ builds the master panel and other shared tables once.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import BACKTEST_RUN, LIVE_RUN
 from shelfcast.operators import (diagnostics, exports, features, forecast_eval, inventory, panel, pricing, quality,
                                  reconcile, reports, segmentation)
+from shelfcast.plans import forecaster
 from shelfcast.plans.workspace import RetailWorkspace
 from shelfcast.sources.tables import table_path
 from shelfcast.streaming import feed
@@ -548,3 +550,97 @@ def approx_demand_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_active_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.approx_active_items(_ws(spark, source_dir).master())
+
+
+# ----- the global demand model ------------------------------------------------------------------
+
+def _split_rows(ws: RetailWorkspace) -> DataFrame:
+    return ws.shared("model_split", lambda: forecaster.temporal_split(ws.model_features()))
+
+
+def _tweedie_model(ws: RetailWorkspace):
+    def fit():
+        model = forecaster.fit_tweedie(_split_rows(ws).filter(F.col("split") == "train"))
+        model.write().overwrite().save(ws.table_path("model_tweedie"))
+        return model
+    return ws.remember("model_tweedie", fit)
+
+
+def temporal_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _split_rows(_ws(spark, source_dir)).select("id", "d", "date", "split")
+
+
+def _validation_predictions(ws: RetailWorkspace, model) -> DataFrame:
+    val = _split_rows(ws).filter(F.col("split") == "validation")
+    return forecaster.predict(model, val).select("id", "date", "sales", "prediction")
+
+
+def fit_tweedie_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return _validation_predictions(ws, _tweedie_model(ws))
+
+
+def fit_squared_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+
+    def fit():
+        model = forecaster.fit_squared(_split_rows(ws))
+        model.write().overwrite().save(ws.table_path("model_squared"))
+        return model
+    return _validation_predictions(ws, ws.remember("model_squared", fit))
+
+
+def fit_poisson_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+
+    def fit():
+        model = forecaster.fit_poisson(_split_rows(ws).filter(F.col("split") == "train"))
+        model.write().overwrite().save(ws.table_path("model_poisson"))
+        return model
+    return _validation_predictions(ws, ws.remember("model_poisson", fit))
+
+
+def validate_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    return forecaster.accuracy(_validation_predictions(ws, _tweedie_model(ws)))
+
+
+def predict_demand(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
+    """Score the saved model on the feature rows of the last ``horizon`` history days."""
+    ws = _ws(spark, source_dir)
+    _tweedie_model(ws)
+    model = PipelineModel.load(ws.table_path("model_tweedie"))
+    rows = ws.model_features()
+    last = rows.agg(F.max("date").alias("_last"))
+    recent = rows.withColumn("_one", F.lit(1)).join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one") \
+        .filter(F.col("date") > F.date_sub("_last", horizon))
+    scored = forecaster.predict(model, recent)
+    return scored.select("store_id", "item_id", "date", F.col("prediction").alias("predicted_sales"))
+
+
+def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = _ws(spark, source_dir)
+    pairs = forecaster.feature_importance(_tweedie_model(ws))
+    return spark.createDataFrame(pairs, "feature string, importance double")
+
+
+def tweedie_glm_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    terms = forecaster.tweedie_glm_demand(_ws(spark, source_dir).master())
+    return spark.createDataFrame(terms, "term string, coefficient double")
+
+
+def replenishment_run(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
+    """Features shifted by the horizon, one global model, forecasts of the last 28 days, reconciliation,
+    the per-series policy and the two written facts."""
+    ws = _ws(spark, source_dir)
+    feats = ws.shared("shifted_features", lambda: features.shifted_features(ws.enriched(), horizon))
+    rows = forecaster.temporal_split(feats, val_days=horizon)
+    model = forecaster.fit_tweedie(rows.filter(F.col("split") == "train"))
+    model.write().overwrite().save(ws.table_path("model_replenishment"))
+    scored = forecaster.predict(model, rows.filter(F.col("split") == "validation"))
+    ws.publish(forecaster.accuracy(scored), "replenishment_holdout_accuracy")
+    fc = scored.select("store_id", "item_id", "date", F.col("prediction").alias("predicted_sales"))
+    rec = ws.publish(reconcile.reconcile_proportional(fc, ws.series_attributes()), "Fact_Daily_Sales_Reconciled_Run")
+    summary = inventory.forecast_summary(rec, ws.raw("sell_prices"), ws.raw("calendar"))
+    policy = inventory.inventory_policy(summary, ws.current_stock())
+    return ws.publish(policy, "Fact_Inventory_Recommender_Run")

@@ -95,6 +95,18 @@ class RetailWorkspace:
                 self._cache[name] = df
             return df
 
+    def shared(self, name: str, build) -> DataFrame:
+        """Any derived table, built once per workspace and persisted."""
+        return self._shared(name, build)
+
+    def remember(self, name: str, build):
+        """A non-table result (a fitted model) built once per workspace."""
+        with self._lock:
+            key = f"obj:{name}"
+            if key not in self._cache:
+                self._cache[key] = build()
+            return self._cache[key]
+
     def calendar_clean(self) -> DataFrame:
         from shelfcast.operators.panel import clean_calendar
         return self._shared("calendar_clean", lambda: clean_calendar(self.raw("calendar")))
