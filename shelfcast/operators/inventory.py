@@ -121,7 +121,9 @@ def stock_status(policy: DataFrame, stock: DataFrame) -> DataFrame:
 def purchase_orders(status: DataFrame) -> DataFrame:
     """Series to reorder now: CRITICAL rows with order quantity = EOQ and its cost, costliest first."""
     crit = status.filter(F.col("inventory_risk_status").startswith("CRITICAL"))
-    cost = F.round(F.col("economic_order_quantity_eoq") * F.col("unit_price"), 2)
+    # rounded in decimals, so a cost of exactly x.xx5 rounds away from zero
+    cost = F.round(F.col("economic_order_quantity_eoq").cast("decimal(20,0)")
+                   * F.col("unit_price").cast("decimal(30,12)"), 2).cast("double")
     return crit.select(
         *SERIES_KEY, "current_stock_on_hand", "reorder_point_rop",
         F.col("economic_order_quantity_eoq").alias("recommended_order_qty"),
@@ -136,10 +138,11 @@ def perishable_fractile(policy: DataFrame, cost_share: float = 0.60, salvage_sha
     cost = p * F.lit(cost_share)
     salvage = p * F.lit(salvage_share)
     div = p - salvage
+    pd_ = p.cast("decimal(30,12)")
     return policy.filter(F.col("item_id").startswith(prefix)).select(
         *SERIES_KEY, "unit_price",
-        F.round(cost, 2).alias("unit_cost"),
-        F.round(salvage, 2).alias("salvage_value"),
+        F.round(pd_ * F.lit(cost_share).cast("decimal(6,4)"), 2).cast("double").alias("unit_cost"),
+        F.round(pd_ * F.lit(salvage_share).cast("decimal(6,4)"), 2).cast("double").alias("salvage_value"),
         F.when(div != 0, F.round((p - cost) / div, 3)).alias("critical_fractile_ratio"),
     )
 
@@ -419,6 +422,7 @@ status AS (
 REORDER_NOW_SELECT = """
 SELECT store_id, item_id, current_stock_on_hand, reorder_point_rop,
        economic_order_quantity_eoq AS recommended_order_qty, unit_price,
-       ROUND(economic_order_quantity_eoq * unit_price, 2) AS estimated_po_cost_dollars
+       CAST(ROUND(CAST(economic_order_quantity_eoq AS DECIMAL(20, 0)) * CAST(unit_price AS DECIMAL(30, 12)), 2)
+            AS DOUBLE) AS estimated_po_cost_dollars
 FROM status WHERE inventory_risk_status LIKE 'CRITICAL%'
 ORDER BY estimated_po_cost_dollars DESC NULLS LAST, store_id, item_id"""
