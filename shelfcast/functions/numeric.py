@@ -27,9 +27,14 @@ def to_cents(amount: Column) -> Column:
 
 
 def money_cents(units: Column, price: Column) -> Column:
-    """units x price rounded to whole cents, halves away from zero, computed in decimals."""
-    product = units.cast("decimal(12,0)") * price.cast("decimal(20,6)")
-    return F.round(product * F.lit(100), 0).cast("long")
+    """units x price rounded to whole cents, halves away from zero, computed in decimals.
+
+    The operands are sized so the product stays a compact 64-bit decimal (prices
+    to 4 decimals, units to 6 digits); the rounded amount has at most 2
+    decimals, so scaling it to cents in a double is exact.
+    """
+    product = units.cast("decimal(6,0)") * price.cast("decimal(12,4)")
+    return F.round(F.round(product, 2).cast("double") * F.lit(100.0), 0).cast("long")
 
 
 def cents_to_dollars(cents: Column) -> Column:
@@ -87,3 +92,29 @@ def int_moments(x: Column, prefix: str) -> list[Column]:
         F.sum(xl).alias(f"{prefix}_s1"),
         F.sum(xl * xl).alias(f"{prefix}_s2"),
     ]
+
+
+def div_round_small(num: Column, den: Column, digits: int = 0) -> Column:
+    """``div_round`` in 64-bit integers, for per-row values with a known small bound.
+
+    Used on row-level window frames (a few dozen SMALLINT sales, or a price in
+    cents times a row count), where 38-digit decimals would cost most of the
+    query; the result is identical while |num| * 10^digits stays below 2^62.
+    """
+    scale = 10 ** digits
+    n = num.cast("long") * F.lit(scale)
+    d = den.cast("long")
+    a = F.abs(n) * 2 + F.abs(d)
+    b = F.when(d != 0, F.abs(d) * 2)
+    q = (a - a % b).cast("double") / b.cast("double")
+    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
+    return signed / F.lit(float(scale))
+
+
+def sample_std_small(n: Column, s1: Column, s2: Column) -> Column:
+    """``sample_std_from_sums`` in 64-bit integers, for window frames of small integers."""
+    nl = n.cast("long")
+    num = nl * s2.cast("long") - s1.cast("long") * s1.cast("long")
+    n_d = n.cast("double")
+    var = num.cast("double") / (n_d * (n_d - F.lit(1.0)))
+    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))

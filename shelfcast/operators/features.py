@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.functions.numeric import div_round, sample_std_from_sums
+from shelfcast.functions.numeric import div_round, div_round_small, sample_std_from_sums, sample_std_small
 from shelfcast.functions.sizing import broadcast_if_bounded
 from shelfcast.sources.tables import SERIES_KEY
 
@@ -51,8 +51,8 @@ def _rolling_of(col: str, sizes=(7, 28), digits: int | None = 3) -> list[F.Colum
     out = []
     for n in sizes:
         c, s1, s2 = _frame_stats(F.col(col), n)
-        mean = div_round(s1, c, digits) if digits is not None else s1 / c
-        std = sample_std_from_sums(c, s1, s2)
+        mean = div_round_small(s1, c, digits) if digits is not None else s1 / c
+        std = sample_std_small(c, s1, s2)
         out += [F.when(c > 0, mean).alias(f"rolling_mean_{n}"),
                 (F.round(std, digits) if digits is not None else std).alias(f"rolling_std_{n}")]
     return out

@@ -85,42 +85,62 @@ def forecast_metrics(evaluation: DataFrame, by: str = "dept_id") -> DataFrame:
                       F.round(raw, 2).alias("raw_wape_pct"))
 
 
-# Hierarchy levels of the accuracy score, as (level, node expression).
-WRMSSE_LEVELS = [
-    ("total", "'all'"), ("state", "state_id"), ("store", "store_id"), ("cat", "cat_id"), ("dept", "dept_id"),
-    ("store_dept", "concat_ws('|', store_id, dept_id)"), ("item", "item_id"),
-    ("series", "concat_ws('|', store_id, item_id)"),
-]
+def _node_frames(daily_series: DataFrame) -> DataFrame:
+    """Daily (s, p, c) per node of all eight levels, each level aggregated from the one below.
+
+    Series rows are reduced to store-department rows once; the coarser levels
+    are sums of those, so no level multiplies the panel rows.
+    """
+    v = [F.sum("s").alias("s"), F.sum("p").alias("p"), F.sum("c").alias("c")]
+    series = daily_series.select(F.lit("series").alias("level"), F.concat_ws("|", "store_id", "item_id").alias("node"),
+                                 "date", "s", "p", "c")
+    item = daily_series.groupBy("item_id", "date").agg(*v).select(F.lit("item").alias("level"),
+                                                                    F.col("item_id").alias("node"), "date", "s", "p", "c")
+    sd = daily_series.groupBy("state_id", "store_id", "cat_id", "dept_id", "date").agg(*v)
+    out = [series, item,
+           sd.select(F.lit("store_dept").alias("level"), F.concat_ws("|", "store_id", "dept_id").alias("node"),
+                     "date", "s", "p", "c")]
+    for level, key in (("store", "store_id"), ("state", "state_id"), ("cat", "cat_id"), ("dept", "dept_id")):
+        out.append(sd.groupBy(key, "date").agg(*v).select(F.lit(level).alias("level"), F.col(key).alias("node"),
+                                                          "date", "s", "p", "c"))
+    out.append(sd.groupBy("date").agg(*v).select(F.lit("total").alias("level"), F.lit("all").alias("node"),
+                                                 "date", "s", "p", "c"))
+    frame = out[0]
+    for o in out[1:]:
+        frame = frame.unionByName(o)
+    return frame
 
 
 def wrmsse(master: DataFrame, forecast: DataFrame, cutoff: str, horizon: int = 28) -> DataFrame:
     """Revenue-weighted RMSSE per hierarchy level and the mean over levels ('all').
 
-    Series rows are expanded to their eight hierarchy nodes and aggregated per
-    node and day in one shuffle; scales, errors and weights are then per node.
+    Per node: the scale is the mean squared day-to-day change of its sales
+    before the cutoff, from its first selling day; the error is over the
+    ``horizon`` days from the cutoff; the weight is its revenue over the
+    ``horizon`` days before the cutoff within its level. Nodes with a zero
+    scale are left out.
     """
     cut = F.lit(cutoff).cast("date")
     end = F.date_add(cut, horizon)
-    nodes = F.explode(F.array(*[F.struct(F.lit(n).alias("level"), F.expr(c).cast("string").alias("node"))
-                                for n, c in WRMSSE_LEVELS])).alias("_ln")
     rows = master.filter(F.col("date") < end).join(forecast, ["store_id", "item_id", "date"], "left")
-    daily = rows.select("date", "store_id", "item_id", "state_id", "cat_id", "dept_id", F.col("sales").cast("long").alias("s"),
-                        F.coalesce("predicted_sales", F.lit(0.0)).alias("p"),
-                        to_cents(F.col("daily_revenue")).alias("c")).select("date", "s", "p", "c", nodes) \
-        .groupBy(F.col("_ln.level").alias("level"), F.col("_ln.node").alias("node"), "date") \
-        .agg(F.sum("s").alias("s"), F.sum("p").alias("p"), F.sum("c").alias("c"))
-    w = Window.partitionBy("level", "node").orderBy("date")
+    daily_series = rows.select("store_id", "item_id", "state_id", "cat_id", "dept_id", "date",
+                               F.col("sales").cast("long").alias("s"),
+                               F.when(F.col("date") >= cut, F.coalesce("predicted_sales", F.lit(0.0)))
+                               .otherwise(F.lit(0.0)).alias("p"),
+                               to_cents(F.col("daily_revenue")).alias("c"))
+    # the node table feeds three aggregates; a reliable checkpoint (to the shared
+    # checkpoint folder) materialises it once and cuts the eight-way lineage
+    daily = _node_frames(daily_series.checkpoint(eager=True)).checkpoint(eager=True)
+    key = ["level", "node"]
     hist = daily.filter(F.col("date") < cut)
+    w = Window.partitionBy(*key).orderBy("date")
     started = hist.withColumn("_first", F.min(F.when(F.col("s") > 0, F.col("date"))).over(
-        Window.partitionBy("level", "node"))).filter(F.col("date") >= F.col("_first"))
-    diffs = started.select("level", "node", (F.col("s") - F.lag("s").over(w)).alias("_d"))
-    scale = diffs.groupBy("level", "node").agg((F.sum(F.col("_d") * F.col("_d")) / F.count("_d")).alias("scale"))
-    ev = daily.filter(F.col("date") >= cut).groupBy("level", "node").agg(
-        F.avg((F.col("s") - F.col("p")) ** 2).alias("mse"))
-    rev = hist.filter(F.col("date") >= F.date_sub(cut, horizon)).groupBy("level", "node").agg(
-        F.sum("c").alias("rev"))
-    j = scale.filter(F.col("scale") > 0).join(ev, ["level", "node"], "inner").join(rev, ["level", "node"], "left") \
-        .fillna(0, ["rev"])
+        Window.partitionBy(*key))).filter(F.col("date") >= F.col("_first"))
+    diffs = started.select(*key, (F.col("s") - F.lag("s").over(w)).alias("_d"))
+    scale = diffs.groupBy(*key).agg((F.sum(F.col("_d") * F.col("_d")) / F.count("_d")).alias("scale"))
+    ev = daily.filter(F.col("date") >= cut).groupBy(*key).agg(F.avg((F.col("s") - F.col("p")) ** 2).alias("mse"))
+    rev = hist.filter(F.col("date") >= F.date_sub(cut, horizon)).groupBy(*key).agg(F.sum("c").alias("rev"))
+    j = scale.filter(F.col("scale") > 0).join(ev, key, "inner").join(rev, key, "left").fillna(0, ["rev"])
     lv = j.groupBy("level").agg(F.sum(F.col("rev")).alias("_lrev"))
     per = j.join(lv, "level").select("level", (F.when(F.col("_lrev") != 0, F.col("rev") / F.col("_lrev"))
                                                * F.sqrt(F.col("mse") / F.col("scale"))).alias("_wr"))
