@@ -147,3 +147,51 @@ def wrmsse(master: DataFrame, forecast: DataFrame, cutoff: str, horizon: int = 2
     levels = per.groupBy("level").agg(F.sum("_wr").alias("wrmsse"))
     overall = levels.agg(F.avg("wrmsse").alias("wrmsse")).select(F.lit("all").alias("level"), "wrmsse")
     return levels.unionByName(overall)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), composed after the master panel CTEs; used by tests.
+# ---------------------------------------------------------------------------------------
+
+BACKTEST_CTES = """
+bt AS (SELECT DISTINCT store_id, item_id, date, predicted_sales FROM forecasts
+       WHERE run_id = 'fc_20240126_bt' AND predicted_sales IS NOT NULL),
+ev AS (SELECT m.*, b.predicted_sales FROM master m
+       JOIN bt b ON m.store_id = b.store_id AND m.item_id = b.item_id AND m.date = b.date
+       WHERE m.date >= DATE '2023-12-30'),
+scale AS (
+  SELECT store_id, item_id, COUNT(*) AS history_rows, AVG(d * d) AS scale FROM (
+    SELECT store_id, item_id, sales - LAG(sales) OVER (PARTITION BY store_id, item_id ORDER BY date) AS d
+    FROM master WHERE date < DATE '2023-12-30') GROUP BY store_id, item_id
+)"""
+
+WAPE_COMPARISON_SELECT = """
+SELECT dept_id, SUM(sales) AS total_actual_units,
+       CASE WHEN SUM(sales) <> 0 THEN ROUND(100.0 * SUM(ABS(sales - predicted_sales)) / SUM(sales), 2) END
+         AS forecast_wape_pct,
+       CASE WHEN SUM(sales) <> 0 THEN ROUND(100.0 * SUM(ABS(sales - baseline)) / SUM(sales), 2) END
+         AS baseline_wape_pct
+FROM (SELECT *, ROUND(AVG(sales) OVER (PARTITION BY store_id, dept_id), 1) AS baseline FROM ev)
+GROUP BY dept_id"""
+
+STORE_RMSSE_SELECT = """
+SELECT e.store_id, COUNT(*) AS evaluated_skus, ROUND(AVG(SQRT(e.mse / s.scale)), 4) AS mean_rmsse_score
+FROM (SELECT store_id, item_id, AVG((sales - predicted_sales) ^ 2) AS mse FROM ev GROUP BY store_id, item_id) e
+JOIN scale s ON e.store_id = s.store_id AND e.item_id = s.item_id
+WHERE s.scale > 0 GROUP BY e.store_id"""
+
+SERIES_RMSSE_SELECT = """
+SELECT e.store_id, e.item_id,
+       CASE WHEN s.history_rows IS NULL OR s.history_rows < 2 OR s.scale IS NULL OR s.scale = 0 THEN SQRT(e.mse)
+            ELSE SQRT(e.mse / s.scale) END AS rmsse
+FROM (SELECT store_id, item_id, AVG((sales - predicted_sales) ^ 2) AS mse FROM ev GROUP BY store_id, item_id) e
+LEFT JOIN scale s ON e.store_id = s.store_id AND e.item_id = s.item_id"""
+
+FORECAST_METRICS_SELECT = """
+SELECT dept_id, ROUND(AVG(ABS(sales - p)), 4) AS mae, ROUND(SQRT(AVG((sales - p) ^ 2)), 4) AS rmse,
+       CASE WHEN SUM(sales) <= 0 THEN 0.0 ELSE ROUND(100.0 * SUM(ABS(sales - p)) / SUM(sales), 2) END AS wape_pct,
+       ROUND(AVG(CASE WHEN (ABS(sales) + p) = 0 THEN 0.0 ELSE 100.0 * ABS(sales - p) / ((ABS(sales) + p) / 2) END), 2)
+         AS smape_pct,
+       CASE WHEN SUM(sales) <= 0 THEN 0.0
+            ELSE ROUND(100.0 * SUM(ABS(sales - predicted_sales)) / SUM(sales), 2) END AS raw_wape_pct
+FROM (SELECT *, GREATEST(predicted_sales, 0.0) AS p FROM ev) GROUP BY dept_id"""

@@ -27,7 +27,7 @@ def reconcile_proportional(forecast: DataFrame, attrs: DataFrame, shrink: float
     j = rows.join(totals, ["store_id", "dept_id"], "inner")
     p, t = F.col("predicted_sales"), F.col("_t")
     share = F.when(t > 0, p / t).otherwise(F.lit(0.0))
-    val = F.bround(F.lit(shrink) * p + F.lit(1.0 - shrink) * t * share, 2)
+    val = F.bround(F.lit(shrink) * p + F.lit(round(1.0 - shrink, 12)) * t * share, 2)
     rec = F.when(val < 0, F.lit(0.0)).otherwise(val)
     return j.select("store_id", "item_id", "dept_id", "date", "predicted_sales", rec.alias("reconciled_sales"))
 
@@ -159,3 +159,31 @@ def ols_inputs(master: DataFrame, forecast: DataFrame, attrs: DataFrame, lag_day
         F.col("_ln.level").alias("level"), F.col("_ln.node").alias("node"), "date").agg(
         F.sum("s").cast("double").alias("base"))
     return sb, ub
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw forecasts and sales_train; used by tests.
+# ---------------------------------------------------------------------------------------
+
+LIVE_FORECAST_CTES = """
+fc AS (SELECT DISTINCT store_id, item_id, date, predicted_sales FROM forecasts
+       WHERE run_id = 'fc_20240127_live' AND predicted_sales IS NOT NULL),
+attrs AS (SELECT DISTINCT store_id, item_id, dept_id, cat_id, state_id FROM sales_train),
+rec AS (
+  SELECT store_id, item_id, dept_id, date, predicted_sales,
+         GREATEST(0.0, round_even(0.98 * predicted_sales
+                                  + 0.02 * t * (CASE WHEN t > 0 THEN predicted_sales / t ELSE 0 END), 2))
+           AS reconciled_sales
+  FROM (SELECT f.*, a.dept_id, SUM(f.predicted_sales) OVER (PARTITION BY f.store_id, a.dept_id) AS t
+        FROM fc f JOIN attrs a ON f.store_id = a.store_id AND f.item_id = a.item_id)
+)"""
+
+HIERARCHY_TOTALS_SELECT = """
+SELECT level, node, date, SUM(predicted_sales) AS predicted_total FROM (
+  SELECT 'total' AS level, 'all' AS node, date, predicted_sales FROM fc
+  UNION ALL SELECT 'state', a.state_id, f.date, f.predicted_sales FROM fc f LEFT JOIN attrs a USING (store_id, item_id)
+  UNION ALL SELECT 'store', f.store_id, f.date, f.predicted_sales FROM fc f
+  UNION ALL SELECT 'cat', a.cat_id, f.date, f.predicted_sales FROM fc f LEFT JOIN attrs a USING (store_id, item_id)
+  UNION ALL SELECT 'dept', a.dept_id, f.date, f.predicted_sales FROM fc f LEFT JOIN attrs a USING (store_id, item_id)
+  UNION ALL SELECT 'item', f.item_id, f.date, f.predicted_sales FROM fc f)
+GROUP BY level, node, date"""

@@ -110,3 +110,29 @@ def baseline_forecasts(master: DataFrame, smoothed: DataFrame, horizon: int = 28
     days = F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", horizon)))
     return j.select(*SERIES_KEY, days.alias("date"), F.col("_l.sales").cast("double").alias("naive_forecast"),
                     F.col("_e.ewma_value").alias("ses_forecast"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect); composed after the live forecast CTEs or the master panel.
+# ---------------------------------------------------------------------------------------
+
+PREDICTION_BAND_SELECT = """
+SELECT store_id, item_id, date, predicted_sales,
+       CASE WHEN predicted_sales + 1 >= 0 THEN GREATEST(0.0, predicted_sales - 1.96 * SQRT(predicted_sales + 1)) END
+         AS lower,
+       CASE WHEN predicted_sales + 1 >= 0 THEN predicted_sales + 1.96 * SQRT(predicted_sales + 1) END AS upper
+FROM fc"""
+
+MOVING_AVERAGE_BASELINE_SELECT = """
+SELECT store_id, item_id, date, sales,
+       GREATEST(0.5, AVG(sales) OVER (PARTITION BY store_id, item_id ORDER BY date
+                                      ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)) AS ma_baseline
+FROM master"""
+
+SALES_FORECAST_TREND_SELECT = """
+SELECT date, 'history' AS kind, CAST(SUM(sales) AS DOUBLE) AS units, CAST(NULL AS DOUBLE) AS lower,
+       CAST(NULL AS DOUBLE) AS upper
+FROM master GROUP BY date
+UNION ALL
+SELECT date, 'forecast', SUM(predicted_sales), 0.9 * SUM(predicted_sales), 1.1 * SUM(predicted_sales)
+FROM fc WHERE date > (SELECT MAX(date) FROM master) GROUP BY date"""
