@@ -134,6 +134,12 @@ def store_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnostics.store_yoy_growth(_ws(spark, source_dir).master())
 
 
+def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly KPIs per store and department, written as the reporting tool's KPI table."""
+    ws = _ws(spark, source_dir)
+    return ws.publish(diagnostics.monthly_kpis(ws.master(), ws.raw("sell_prices")), "fact_executive_kpis")
+
+
 def event_eve_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _ws(spark, source_dir)
     return diagnostics.event_eve_sales(ws.master(), ws.raw("calendar"))

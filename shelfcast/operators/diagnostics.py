@@ -281,6 +281,24 @@ def event_eve_sales(master: DataFrame, calendar: DataFrame, event: str = "SuperB
                       cents_to_dollars(F.col("cents")).alias("foods_3_revenue"))
 
 
+def monthly_kpis(master: DataFrame, prices: DataFrame) -> DataFrame:
+    """Monthly units, revenue, items on record and mean raw shelf price per store and department.
+
+    The raw weekly price is joined back (the panel holds 0.0 for unpriced days),
+    so unpriced days are skipped by the mean while zero and negative prices count.
+    """
+    raw = prices.dropDuplicates(["store_id", "item_id", "wm_yr_wk"]).select(
+        "store_id", "item_id", "wm_yr_wk", F.col("sell_price").alias("raw_price"))
+    j = master.join(raw, ["store_id", "item_id", "wm_yr_wk"], "left")
+    agg = j.groupBy("year", "month", "store_id", "dept_id").agg(
+        F.sum(_sales_long()).alias("monthly_units_sold"), F.sum(_cents()).alias("cents"),
+        F.countDistinct("item_id").alias("active_skus_count"),
+        F.sum(to_cents(F.col("raw_price"))).alias("pc"), F.count("raw_price").alias("pn"))
+    return agg.select("year", "month", "store_id", "dept_id", "monthly_units_sold",
+                      cents_to_dollars(F.col("cents")).alias("monthly_revenue_dollars"), "active_skus_count",
+                      (div_round(F.col("pc"), F.col("pn"), 0) / 100.0).alias("avg_unit_selling_price"))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), composed after the master panel CTEs; used by tests.
 # ---------------------------------------------------------------------------------------
@@ -416,3 +434,11 @@ WHERE dept_id = 'FOODS_3'
   AND (date IN (SELECT date FROM calendar WHERE event_name_1 = 'SuperBowl')
        OR date IN (SELECT CAST(date - INTERVAL 1 DAY AS DATE) FROM calendar WHERE event_name_1 = 'SuperBowl'))
 GROUP BY year, date, event_name_1"""
+
+MONTHLY_KPIS_SELECT = """
+SELECT m.year, m.month, m.store_id, m.dept_id, SUM(m.sales) AS monthly_units_sold,
+       SUM(CAST(ROUND(m.daily_revenue * 100) AS BIGINT)) / 100.0 AS monthly_revenue_dollars,
+       COUNT(DISTINCT m.item_id) AS active_skus_count,
+       ROUND(SUM(CAST(ROUND(p.sell_price * 100) AS BIGINT)) / COUNT(p.sell_price)) / 100.0 AS avg_unit_selling_price
+FROM master m LEFT JOIN prices p ON p.store_id = m.store_id AND p.item_id = m.item_id AND p.wm_yr_wk = m.wm_yr_wk
+GROUP BY m.year, m.month, m.store_id, m.dept_id"""

@@ -60,7 +60,7 @@ def upsert_stock_snapshot(current: DataFrame, new_counts: DataFrame) -> DataFram
 # ---------------------------------------------------------------------------------------
 
 
-def series_price_mean(prices: DataFrame, default: float | None = None) -> DataFrame:
+def series_price_mean(prices: DataFrame) -> DataFrame:
     """Mean non-NULL weekly price per series over its distinct price rows, exact in decimals."""
     distinct = prices.dropDuplicates(["store_id", "item_id", "wm_yr_wk"])
     agg = distinct.groupBy(*SERIES_KEY).agg(

@@ -21,28 +21,34 @@ def item_revenue_cents(master: DataFrame) -> DataFrame:
     return master.groupBy("item_id").agg(F.sum(to_cents(F.col("daily_revenue"))).alias("cents"))
 
 
-def running_share(items: DataFrame, value: str, key: str) -> DataFrame:
-    """Rank rows by ``value`` descending (ties by ``key``) and add the running total including the row.
-
-    Adds ``item_rank`` (1-based), ``running``, ``total`` and ``n_total``. Works with range
-    partitions: a sort assigns each row to an ordered partition, per-partition
-    running sums are offset by the sums of all earlier partitions.
+def running_share(items: DataFrame, value: str, key: str, group: str | None = None) -> DataFrame:
+    """Rank rows by ``value`` descending (ties by ``key``), within ``group`` if given, with running totals.
+
+    Adds ``item_rank`` (1-based), ``running`` (including the row), ``total`` and
+    ``n_total`` (of the group, or of all rows). A range-partitioned sort spreads
+    the rows over ordered partitions; running sums are taken inside each
+    partition and offset by the sums of the earlier partitions of the same
+    group (one small row per group and partition). No group, however large,
+    has to fit in one task.
     """
-    ordered = items.repartitionByRange(F.col(value).desc(), F.col(key)).sortWithinPartitions(
-        F.col(value).desc(), F.col(key))
+    g = [F.col(group)] if group else []
+    order = [F.col(value).desc(), F.col(key)]
+    ordered = items.repartitionByRange(*g, *order).sortWithinPartitions(*g, *order)
     tagged = ordered.withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy("_part").orderBy(F.col(value).desc(), F.col(key)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = tagged.select("*", F.sum(value).over(w).alias("_local_run"),
-                          F.row_number().over(Window.partitionBy("_part").orderBy(F.col(value).desc(), F.col(key)))
-                          .alias("_local_rank"))
-    parts = tagged.groupBy("_part").agg(F.sum(value).alias("_psum"), F.count("*").alias("_pcnt"))
-    wp = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_part", F.coalesce(F.sum("_psum").over(wp), F.lit(0)).alias("_off_sum"),
-                           F.coalesce(F.sum("_pcnt").over(wp), F.lit(0)).alias("_off_cnt"),
-                           F.sum("_psum").over(Window.partitionBy()).alias("total"),
-                           F.sum("_pcnt").over(Window.partitionBy()).alias("n_total"))
-    j = local.join(F.broadcast(offsets), "_part")
+    gkeys = ["_part"] + ([group] if group else [])
+    w = Window.partitionBy(*gkeys).orderBy(*order)
+    local = tagged.select("*", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                          .alias("_local_run"), F.row_number().over(w).alias("_local_rank"))
+    parts = tagged.groupBy(*gkeys).agg(F.sum(value).alias("_psum"), F.count("*").alias("_pcnt"))
+    within = Window.partitionBy(*([group] if group else [])).orderBy("_part")
+    whole = Window.partitionBy(*([group] if group else []))
+    offsets = parts.select(*gkeys,
+                           F.coalesce(F.sum("_psum").over(within.rowsBetween(Window.unboundedPreceding, -1)),
+                                      F.lit(0)).alias("_off_sum"),
+                           F.coalesce(F.sum("_pcnt").over(within.rowsBetween(Window.unboundedPreceding, -1)),
+                                      F.lit(0)).alias("_off_cnt"),
+                           F.sum("_psum").over(whole).alias("total"), F.sum("_pcnt").over(whole).alias("n_total"))
+    j = local.join(F.broadcast(offsets), gkeys)
     return j.select(*items.columns, (F.col("_local_rank") + F.col("_off_cnt")).cast("int").alias("item_rank"),
                     (F.col("_local_run") + F.col("_off_sum")).alias("running"), "total", "n_total")
 
@@ -108,16 +114,14 @@ def dead_stock(master: DataFrame, as_of: str = "2024-01-27", days: int = 90) ->
 def pareto_concentration(master: DataFrame, top: float = 0.20) -> DataFrame:
     """Share of each department's revenue earned by its top 20% of items.
 
-    Items are ranked within their department; a department's items fit one task
-    (the ranking runs on one row per item, not on daily rows).
+    Items are ranked within their department with ``running_share``, so even a
+    department holding most of the catalogue is ranked across many tasks.
     """
     items = master.groupBy("dept_id", "item_id").agg(F.sum(to_cents(F.col("daily_revenue"))).alias("cents"))
-    w = Window.partitionBy("dept_id")
-    ranked = items.select("*", F.row_number().over(w.orderBy(F.col("cents").desc(), "item_id")).alias("rk"),
-                          F.count("*").over(w).alias("n"))
+    ranked = running_share(items, "cents", "item_id", group="dept_id")
     top_pct = int(round(top * 100))
-    in_top = F.col("rk") * 100 <= F.col("n") * top_pct
-    agg = ranked.groupBy("dept_id").agg(F.first("n").alias("n"), F.sum("cents").alias("tot"),
+    in_top = F.col("item_rank") * 100 <= F.col("n_total") * top_pct
+    agg = ranked.groupBy("dept_id").agg(F.max("n_total").alias("n"), F.max("total").alias("tot"),
                                         F.sum(F.when(in_top, F.col("cents")).otherwise(F.lit(0))).alias("topc"))
     return agg.select("dept_id", F.col("n").alias("total_dept_items"),
                       div_round(F.col("n") * top_pct, F.lit(100), 0).alias("top_20_pct_item_count"),

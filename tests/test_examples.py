@@ -139,6 +139,19 @@ def test_running_share_across_many_partitions(spark):
         assert got[item] == (rank, run)
 
 
+def test_running_share_within_groups(spark):
+    vals = [(f"G{i % 3}", f"I{i:03d}", (i * 53) % 97) for i in range(150)]
+    df = spark.createDataFrame(vals, "g string, item_id string, cents long").repartition(5)
+    got = {r.item_id: (r.item_rank, r.running, r.n_total) for r in
+           segmentation.running_share(df, "cents", "item_id", group="g").collect()}
+    for grp in ("G0", "G1", "G2"):
+        rows = sorted([v for v in vals if v[0] == grp], key=lambda t: (-t[2], t[1]))
+        run = 0
+        for rank, (_, item, c) in enumerate(rows, start=1):
+            run += c
+            assert got[item] == (rank, run, len(rows))
+
+
 def test_forecast_metrics_example(spark):
     ev = spark.createDataFrame([("D", 0, 1.0), ("D", 2, 2.0), ("D", 4, 2.0), ("D", 0, -1.0)],
                                "dept_id string, sales smallint, predicted_sales double")
