@@ -28,11 +28,42 @@ def _w(order: str = "date") -> Window:
     return Window.partitionBy(*SERIES_KEY).orderBy(order)
 
 
-def _frame_stats(x: F.Column, n: int, order: str = "date"):
-    """Count, sum and sum of squares of integer x over the current and n-1 earlier rows."""
-    w = _w(order).rowsBetween(-(n - 1), 0)
-    xl = x.cast("long")
-    return F.count(xl).over(w), F.sum(xl).over(w), F.sum(xl * xl).over(w)
+def with_frame_sums(df: DataFrame, col: str, sizes, order: str = "date", integral: bool = True) -> DataFrame:
+    """Add count, sum and sum of squares of ``col`` over the current and n-1 earlier rows, per size n.
+
+    Sliding ROWS frames re-aggregate every frame row for every output row;
+    instead running totals (an incremental frame) are differenced with the
+    running totals n rows earlier: linear time, and exact on integer values.
+    Adds ``_c{n}``, ``_s1{n}``, ``_s2{n}``.
+    """
+    run = _w(order).rowsBetween(Window.unboundedPreceding, 0)
+    x = F.col(col).cast("long") if integral else F.col(col).cast("double")
+    zero = F.lit(0) if integral else F.lit(0.0)
+    out = df.withColumns({"_rc": F.count(x).over(run), "_r1": F.coalesce(F.sum(x).over(run), zero),
+                          "_r2": F.coalesce(F.sum(x * x).over(run), zero)})
+    w = _w(order)
+    adds = {}
+    for n in sizes:
+        adds[f"_c{n}"] = F.col("_rc") - F.lag("_rc", n, 0).over(w)
+        adds[f"_s1{n}"] = F.col("_r1") - F.lag("_r1", n, 0).over(w)
+        adds[f"_s2{n}"] = F.col("_r2") - F.lag("_r2", n, 0).over(w)
+    return out.withColumns(adds).drop("_rc", "_r1", "_r2")
+
+
+def with_rolling_max(df: DataFrame, col: str, n: int, out: str, order: str = "date") -> DataFrame:
+    """Max of ``col`` over the current and n-1 earlier rows, in linear time.
+
+    Rows are cut into blocks of n per series; the frame ending at a row covers
+    the tail of the previous block (a running max from that block's end, read
+    n-1 rows back) and the head of its own block (a running max from its start).
+    """
+    w = _w(order)
+    d = df.withColumn("_blk", F.floor((F.row_number().over(w) - 1) / n))
+    bw = Window.partitionBy(*SERIES_KEY, "_blk")
+    d = d.withColumns({
+        "_pre": F.max(col).over(bw.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)),
+        "_suf": F.max(col).over(bw.orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0))})
+    return d.withColumn(out, F.greatest(F.col("_pre"), F.lag("_suf", n - 1).over(w))).drop("_blk", "_pre", "_suf")
 
 
 # ---------------------------------------------------------------------------------------
@@ -47,21 +78,23 @@ def sales_lags(master: DataFrame, lags=(1, 7, 14, 28)) -> DataFrame:
                          *[F.lag("sales", n).over(w).alias(f"lag_{n}") for n in lags])
 
 
-def _rolling_of(col: str, sizes=(7, 28), digits: int | None = 3) -> list[F.Column]:
-    out = []
+def with_rolling_stats(df: DataFrame, col: str, sizes=(7, 28), digits: int = 3) -> DataFrame:
+    """rolling_mean_N and sample rolling_std_N of integer ``col`` (NULLs skipped), rounded exactly."""
+    d = with_frame_sums(df, col, sizes)
+    adds = {}
     for n in sizes:
-        c, s1, s2 = _frame_stats(F.col(col), n)
-        mean = div_round_small(s1, c, digits) if digits is not None else s1 / c
-        std = sample_std_small(c, s1, s2)
-        out += [F.when(c > 0, mean).alias(f"rolling_mean_{n}"),
-                (F.round(std, digits) if digits is not None else std).alias(f"rolling_std_{n}")]
-    return out
+        c, s1, s2 = F.col(f"_c{n}"), F.col(f"_s1{n}"), F.col(f"_s2{n}")
+        adds[f"rolling_mean_{n}"] = F.when(c > 0, div_round_small(s1, c, digits))
+        adds[f"rolling_std_{n}"] = F.round(sample_std_small(c, s1, s2), digits)
+    drop = [f"_{k}{n}" for n in sizes for k in ("c", "s1", "s2")]
+    return d.withColumns(adds).drop(*drop)
 
 
 def rolling_stats(master: DataFrame) -> DataFrame:
     """Rolling mean and sample std of the 28-row lag over 7 and 28 rows, rounded to 3 decimals."""
     lagged = master.select("store_id", "item_id", "date", F.lag("sales", 28).over(_w()).alias("lag_28"))
-    return lagged.select("store_id", "item_id", "date", "lag_28", *_rolling_of("lag_28"))
+    return with_rolling_stats(lagged, "lag_28").select(
+        "store_id", "item_id", "date", "lag_28", "rolling_mean_7", "rolling_std_7", "rolling_mean_28", "rolling_std_28")
 
 
 def _ses_rounded(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -150,7 +183,7 @@ def feature_store(master: DataFrame, history: DataFrame) -> DataFrame:
     """Model-ready daily features, restricted to priced weeks after the lags are taken."""
     w = _w()
     lagged = master.select("*", F.lag("sales", 7).over(w).alias("lag_7"), F.lag("sales", 28).over(w).alias("lag_28"))
-    rolled = lagged.select("*", *_rolling_of("lag_28"))
+    rolled = with_rolling_stats(lagged, "lag_28")
     j = rolled.join(history.select("store_id", "item_id", "wm_yr_wk", "price_discount_pct", "is_on_sale"),
                     ["store_id", "item_id", "wm_yr_wk"], "inner")
     return j.select("id", "item_id", "dept_id", "cat_id", "store_id", "state_id", "date", "wday", "month",
@@ -180,9 +213,7 @@ def calendar_features(df: DataFrame) -> DataFrame:
 
 def discount_features(df: DataFrame, window: int = 365, sale_pct: float = 5.0) -> DataFrame:
     """Reference price over the current and 364 earlier rows, discount depth clipped to [0, 100], sale flag."""
-    w = _w().rowsBetween(-(window - 1), 0)
-    mx = F.max("sell_price").over(w)
-    out = df.withColumn("rolling_max_price", mx)
+    out = with_rolling_max(df, "sell_price", window, "rolling_max_price")
     m, p = F.col("rolling_max_price"), F.col("sell_price")
     raw = F.lit(100.0) * (m - p) / m
     clipped = F.when(raw < 0, F.lit(0.0)).when(raw > 100, F.lit(100.0)).otherwise(raw)
@@ -213,16 +244,14 @@ def lag_features(df: DataFrame, horizon: int = 28) -> DataFrame:
 
 def rolling_features(df: DataFrame) -> DataFrame:
     """Mean and sample std of lag_7 over 7 and 28 rows; a std of fewer than 2 values is 0."""
-    cols = {}
+    d = with_frame_sums(df, "lag_7", (7, 28), integral=False)
+    adds = {}
     for n in (7, 28):
-        w = _w().rowsBetween(-(n - 1), 0)
-        cnt = F.count("lag_7").over(w)
-        s1 = F.sum("lag_7").over(w)
-        s2 = F.sum(F.col("lag_7") * F.col("lag_7")).over(w)
-        cols[f"rolling_mean_{n}"] = F.when(cnt > 0, s1 / cnt)
+        cnt, s1, s2 = F.col(f"_c{n}"), F.col(f"_s1{n}"), F.col(f"_s2{n}")
+        adds[f"rolling_mean_{n}"] = F.when(cnt > 0, s1 / cnt)
         var = (s2 - s1 * s1 / cnt) / (cnt - 1)
-        cols[f"rolling_std_{n}"] = F.when(cnt >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(F.lit(0.0))
-    return df.withColumns(cols)
+        adds[f"rolling_std_{n}"] = F.when(cnt >= 2, F.sqrt(F.greatest(var, F.lit(0.0)))).otherwise(F.lit(0.0))
+    return d.withColumns(adds).drop(*[f"_{k}{n}" for n in (7, 28) for k in ("c", "s1", "s2")])
 
 
 def _ewma_adjusted(span: int):

@@ -385,7 +385,8 @@ moments AS (
   FROM master GROUP BY store_id, item_id
 ),
 unit_prices AS (
-  SELECT store_id, item_id, CAST(AVG(CAST(sell_price AS DECIMAL(20, 6))) AS DOUBLE) AS unit_price
+  SELECT store_id, item_id, CAST(AVG(CAST(sell_price AS DECIMAL(20, 6))) AS DOUBLE) AS unit_price,
+         SUM(CAST(ROUND(sell_price * 100) AS BIGINT)) AS pc, COUNT(sell_price) AS pn
   FROM (SELECT DISTINCT store_id, item_id, wm_yr_wk, sell_price FROM sell_prices)
   GROUP BY store_id, item_id
 ),
@@ -420,9 +421,10 @@ status AS (
 )"""
 
 REORDER_NOW_SELECT = """
-SELECT store_id, item_id, current_stock_on_hand, reorder_point_rop,
-       economic_order_quantity_eoq AS recommended_order_qty, unit_price,
-       CAST(ROUND(CAST(economic_order_quantity_eoq AS DECIMAL(20, 0)) * CAST(unit_price AS DECIMAL(30, 12)), 2)
-            AS DOUBLE) AS estimated_po_cost_dollars
-FROM status WHERE inventory_risk_status LIKE 'CRITICAL%'
-ORDER BY estimated_po_cost_dollars DESC NULLS LAST, store_id, item_id"""
+SELECT s.store_id, s.item_id, s.current_stock_on_hand, s.reorder_point_rop,
+       s.economic_order_quantity_eoq AS recommended_order_qty, s.unit_price,
+       CASE WHEN u.pn > 0 THEN ROUND(s.economic_order_quantity_eoq * u.pc / u.pn) / 100.0
+            ELSE ROUND(s.economic_order_quantity_eoq * 200.0) / 100.0 END AS estimated_po_cost_dollars
+FROM status s LEFT JOIN unit_prices u ON s.store_id = u.store_id AND s.item_id = u.item_id
+WHERE s.inventory_risk_status LIKE 'CRITICAL%'
+ORDER BY estimated_po_cost_dollars DESC NULLS LAST, s.store_id, s.item_id"""
