@@ -175,3 +175,23 @@ def test_series_rmsse_examples(spark):
                                  "store_id string, item_id string, date date, sales smallint")
     r2 = forecast_eval.series_rmsse(flat, forecast_eval.evaluation_rows(flat, fc, cutoff), cutoff).collect()[0]
     assert abs(r2.rmsse - 1.224745) < 1e-6 and not math.isnan(r2.rmsse)
+
+
+def test_linear_rolling_matches_sliding_frames(spark):
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for s in ("A", "B"):
+        for i in range(23):
+            v = None if rnd.random() < 0.2 else float(rnd.randint(-3, 9))
+            rows.append(("S1", s, D0 + dt.timedelta(days=i), v))
+    df = spark.createDataFrame(rows, "store_id string, item_id string, date date, x double")
+    w = features._w()
+    for n in (1, 5, 23, 30):
+        got = features.with_rolling_max(df, "x", n, "mx").withColumn(
+            "ref", F.max("x").over(w.rowsBetween(-(n - 1), 0)))
+        assert all(r.mx == r.ref for r in got.collect())
+        sums = features.with_frame_sums(df, "x", (n,), integral=False).withColumns({
+            "rc": F.count("x").over(w.rowsBetween(-(n - 1), 0)),
+            "r1": F.coalesce(F.sum("x").over(w.rowsBetween(-(n - 1), 0)), F.lit(0.0))})
+        assert all(r[f"_c{n}"] == r.rc and abs(r[f"_s1{n}"] - r.r1) < 1e-9 for r in sums.collect())
