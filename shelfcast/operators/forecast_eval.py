@@ -43,7 +43,8 @@ def history_scale(master: DataFrame, cutoff: str) -> DataFrame:
     """Per series: mean squared first difference of its panel rows before the cutoff, and their count."""
     hist = master.filter(F.col("date") < F.lit(cutoff).cast("date"))
     w = Window.partitionBy("store_id", "item_id").orderBy("date")
-    d = hist.select("store_id", "item_id", (F.col("sales") - F.lag("sales").over(w)).cast("long").alias("_d"))
+    s = F.col("sales").cast("long")
+    d = hist.select("store_id", "item_id", (s - F.lag(s).over(w)).alias("_d"))
     return d.groupBy("store_id", "item_id").agg(
         F.count("*").alias("history_rows"),
         (F.sum(F.col("_d") * F.col("_d")) / F.count("_d")).alias("scale"))
@@ -161,7 +162,8 @@ ev AS (SELECT m.*, b.predicted_sales FROM master m
        WHERE m.date >= DATE '2023-12-30'),
 scale AS (
   SELECT store_id, item_id, COUNT(*) AS history_rows, AVG(d * d) AS scale FROM (
-    SELECT store_id, item_id, sales - LAG(sales) OVER (PARTITION BY store_id, item_id ORDER BY date) AS d
+    SELECT store_id, item_id,
+           CAST(sales AS BIGINT) - LAG(CAST(sales AS BIGINT)) OVER (PARTITION BY store_id, item_id ORDER BY date) AS d
     FROM master WHERE date < DATE '2023-12-30') GROUP BY store_id, item_id
 )"""
 
