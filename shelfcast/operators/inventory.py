@@ -18,7 +18,7 @@ from shelfcast.config import (CLASS_SERVICE_Z, DEFAULT_POLICY, NEWSVENDOR_SHARES
                               STOCKOUT_PROTECTION_DAYS, PolicyParams)
 from shelfcast.functions import policy as pf
 from shelfcast.functions.numeric import (col_or_lit, div_round, int_moments, sample_std_from_sums,
-                                         sample_var_from_sums)
+                                         sample_var_from_sums, to_cents)
 from shelfcast.functions.sizing import broadcast_if_bounded, row_count_at_most
 from shelfcast.sources.tables import SERIES_KEY
 
@@ -210,13 +210,16 @@ def forecast_summary(reconciled: DataFrame, prices: DataFrame, calendar: DataFra
     p = prices.dropDuplicates(["store_id", "item_id", "wm_yr_wk"]).select(
         "store_id", "item_id", "wm_yr_wk", "sell_price")
     rows = reconciled.join(weeks, "date", "left").join(p, ["store_id", "item_id", "wm_yr_wk"], "left")
+    # reconciled forecasts carry 2 decimals: moments from exact cent sums do not depend on row order,
+    # so a ceiling in the policy cannot flip between runs
+    c = to_cents(F.col("reconciled_sales"))
     agg = rows.groupBy(*SERIES_KEY).agg(
-        F.avg("reconciled_sales").alias("pred_mean_demand"),
-        F.stddev_samp("reconciled_sales").alias("_std"),
+        F.count(c).alias("_n"), F.sum(c).alias("_s1"), F.sum(c * c).alias("_s2"),
         F.avg(F.col("sell_price").cast("decimal(20,6)")).cast("double").alias("sell_price"))
-    return agg.select(*SERIES_KEY, "pred_mean_demand",
-                      F.coalesce(F.col("_std"), F.col("pred_mean_demand") * F.lit(0.5)).alias("pred_std_demand"),
-                      "sell_price")
+    mean = F.col("_s1").cast("double") / (F.col("_n").cast("double") * F.lit(100.0))
+    std = sample_std_from_sums(F.col("_n"), F.col("_s1"), F.col("_s2")) / F.lit(100.0)
+    return agg.select(*SERIES_KEY, mean.alias("pred_mean_demand"),
+                      F.coalesce(std, mean * F.lit(0.5)).alias("pred_std_demand"), "sell_price")
 
 
 POLICY_COLUMNS = [
@@ -428,3 +431,88 @@ SELECT s.store_id, s.item_id, s.current_stock_on_hand, s.reorder_point_rop,
 FROM status s LEFT JOIN unit_prices u ON s.store_id = u.store_id AND s.item_id = u.item_id
 WHERE s.inventory_risk_status LIKE 'CRITICAL%'
 ORDER BY estimated_po_cost_dollars DESC NULLS LAST, s.store_id, s.item_id"""
+
+PERISHABLE_FRACTILE_SELECT = """
+SELECT store_id, item_id, unit_price,
+       CAST(ROUND(CAST(unit_price AS DECIMAL(30, 12)) * 0.60, 2) AS DOUBLE) AS unit_cost,
+       CAST(ROUND(CAST(unit_price AS DECIMAL(30, 12)) * 0.15, 2) AS DOUBLE) AS salvage_value,
+       CASE WHEN unit_price - unit_price * 0.15 <> 0
+            THEN ROUND((unit_price - unit_price * 0.60) / (unit_price - unit_price * 0.15), 3) END
+         AS critical_fractile_ratio
+FROM hist_policy WHERE item_id LIKE 'FOODS%'"""
+
+OVERSTOCK_CAPITAL_SELECT = """
+SELECT store_id, COUNT(*) FILTER (WHERE inventory_risk_status LIKE 'WARNING%') AS overstocked_skus_count,
+       ROUND(COALESCE(SUM(CASE WHEN inventory_risk_status LIKE 'WARNING%' THEN
+         (current_stock_on_hand - reorder_point_rop - economic_order_quantity_eoq) * unit_price END), 0), 2)
+         AS excess_working_capital_locked_dollars,
+       ROUND(COALESCE(SUM(CASE WHEN inventory_risk_status LIKE 'WARNING%' THEN
+         (current_stock_on_hand - reorder_point_rop - economic_order_quantity_eoq) * unit_price END), 0) * 0.25, 2)
+         AS annual_holding_cost_savings_dollars
+FROM status GROUP BY store_id"""
+
+STOCKOUT_REVENUE_SELECT = """
+SELECT s.store_id, COUNT(*) FILTER (WHERE s.inventory_risk_status LIKE 'CRITICAL%') AS stockout_risk_skus_count,
+       ROUND(COALESCE(SUM(CASE WHEN s.inventory_risk_status LIKE 'CRITICAL%' THEN
+         p.avg_daily_demand * 30 * s.unit_price * 0.95 END), 0), 2) AS potential_lost_revenue_prevented_dollars
+FROM status s JOIN hist_policy p ON s.store_id = p.store_id AND s.item_id = p.item_id
+GROUP BY s.store_id"""
+
+# Composed after the live forecast CTEs (reconcile.LIVE_FORECAST_CTES) and CURRENT_STOCK_CTES.
+FORECAST_POLICY_CTES = """
+fsum AS (
+  SELECT store_id, item_id, s1 / (n * 100.0) AS pred_mean_demand,
+         COALESCE(CASE WHEN n >= 2 THEN SQRT(GREATEST(CAST(n * s2 - s1 * s1 AS DOUBLE) / (n * (n - 1.0)), 0.0))
+                       / 100.0 END, s1 / (n * 100.0) * 0.5) AS pred_std_demand, sell_price
+  FROM (
+  SELECT r.store_id, r.item_id, COUNT(*) AS n, CAST(SUM(CAST(ROUND(r.reconciled_sales * 100) AS BIGINT)) AS HUGEINT) AS s1,
+         CAST(SUM(CAST(ROUND(r.reconciled_sales * 100) AS BIGINT) * CAST(ROUND(r.reconciled_sales * 100) AS BIGINT))
+              AS HUGEINT) AS s2,
+         CAST(AVG(CAST(p.sell_price AS DECIMAL(20, 6))) AS DOUBLE) AS sell_price
+  FROM rec r LEFT JOIN calendar c ON r.date = c.date
+  LEFT JOIN (SELECT DISTINCT store_id, item_id, wm_yr_wk, sell_price FROM sell_prices) p
+    ON p.store_id = r.store_id AND p.item_id = r.item_id AND p.wm_yr_wk = c.wm_yr_wk
+  GROUP BY r.store_id, r.item_id)
+),
+pol0 AS (
+  SELECT f.*, f.pred_mean_demand * 7.0 AS lead_time_demand,
+         CAST(CEIL(1.65 * SQRT(GREATEST(7.0 * f.pred_std_demand * f.pred_std_demand
+                                        + f.pred_mean_demand * f.pred_mean_demand * 1.5 * 1.5, 0.0))) AS DOUBLE)
+           AS safety_stock,
+         CASE WHEN f.sell_price * 0.25 IS NULL OR f.sell_price * 0.25 <= 0 THEN 0.5 ELSE f.sell_price * 0.25 END AS h,
+         CAST(k.current_stock AS DOUBLE) AS current_stock
+  FROM fsum f JOIN stock k ON f.store_id = k.store_id AND f.item_id = k.item_id
+),
+pol1 AS (
+  SELECT *, CAST(CEIL(lead_time_demand + safety_stock) AS DOUBLE) AS reorder_point,
+         CAST(CEIL(GREATEST(SQRT(730.0 * pred_mean_demand * 15.0 / h), 1.0)) AS DOUBLE) AS eoq_reorder_qty
+  FROM pol0
+),
+pol2 AS (
+  SELECT *, CASE WHEN current_stock <= reorder_point THEN 'CRITICAL: Stockout Risk (Order Now)'
+                 WHEN current_stock > reorder_point + 2.5 * eoq_reorder_qty
+                   THEN 'WARNING: Overstocked (Discount/Stop Order)'
+                 ELSE 'OPTIMAL: Balanced Inventory' END AS status
+  FROM pol1
+),
+policy AS (
+  SELECT store_id, item_id, pred_mean_demand, pred_std_demand, sell_price, lead_time_demand, safety_stock,
+         reorder_point, eoq_reorder_qty, current_stock, status,
+         CASE WHEN status LIKE 'CRITICAL%' THEN 28.5 * pred_mean_demand * sell_price ELSE 0.0 END
+           AS prevented_stockout_loss_usd,
+         CASE WHEN status LIKE 'WARNING%' THEN (current_stock - reorder_point - eoq_reorder_qty) * sell_price
+              ELSE 0.0 END AS overstock_capital_locked_usd,
+         CASE WHEN status LIKE 'WARNING%' THEN (current_stock - reorder_point - eoq_reorder_qty) * sell_price * 0.25
+              ELSE 0.0 END AS annual_holding_savings_usd
+  FROM pol2
+)"""
+
+STOCK_RATIO_ZONES_SELECT = """
+SELECT CASE WHEN current_stock <= reorder_point THEN 'critical'
+            WHEN current_stock > 2.5 * reorder_point THEN 'overstocked' ELSE 'optimal' END AS zone,
+       COUNT(*) AS series_count
+FROM policy GROUP BY 1"""
+
+CRITICAL_ALERTS_SELECT = """
+SELECT store_id, item_id, current_stock, reorder_point, eoq_reorder_qty, prevented_stockout_loss_usd, status
+FROM policy WHERE status LIKE 'CRITICAL%' ORDER BY prevented_stockout_loss_usd DESC, store_id, item_id"""
