@@ -136,3 +136,28 @@ FROM master GROUP BY date
 UNION ALL
 SELECT date, 'forecast', SUM(predicted_sales), 0.9 * SUM(predicted_sales), 1.1 * SUM(predicted_sales)
 FROM fc WHERE date > (SELECT MAX(date) FROM master) GROUP BY date"""
+
+# Composed after the forecast policy CTEs (inventory.FORECAST_POLICY_CTES).
+NETWORK_KPIS_SELECT = """
+SELECT COUNT(*) AS total_skus, COUNT(*) FILTER (WHERE status LIKE 'CRITICAL%') AS critical_count,
+       CASE WHEN COUNT(*) > 0 THEN COUNT(*) FILTER (WHERE status LIKE 'CRITICAL%') * 100.0 / COUNT(*) END
+         AS critical_share_pct,
+       SUM(prevented_stockout_loss_usd) AS total_prevented_loss_usd,
+       SUM(overstock_capital_locked_usd) AS total_overstock_capital_usd
+FROM policy"""
+
+STATUS_DISTRIBUTION_SELECT = """
+SELECT status, COUNT(*) AS series_count, COUNT(*) * 100.0 / SUM(COUNT(*)) OVER () AS share_pct,
+       SUM(prevented_stockout_loss_usd) AS prevented_loss_usd, SUM(overstock_capital_locked_usd) AS overstock_capital_usd
+FROM policy GROUP BY status"""
+
+ITEM_POLICY_LOOKUP_SELECT = """
+SELECT item_id, store_id, sell_price, pred_mean_demand, pred_std_demand, current_stock, safety_stock, reorder_point,
+       eoq_reorder_qty, status
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY item_id ORDER BY store_id) AS rn FROM policy) WHERE rn = 1"""
+
+STATUS_BY_DEPARTMENT_SELECT = """
+SELECT a.dept_id, COUNT(*) FILTER (WHERE p.status LIKE 'CRITICAL%') AS critical_count,
+       COUNT(*) FILTER (WHERE p.status LIKE 'OPTIMAL%') AS optimal_count,
+       COUNT(*) FILTER (WHERE p.status LIKE 'WARNING%') AS warning_count
+FROM policy p JOIN attrs a ON p.store_id = a.store_id AND p.item_id = a.item_id GROUP BY a.dept_id"""
