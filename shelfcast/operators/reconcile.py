@@ -89,39 +89,41 @@ def reconcile_ols(series_base: DataFrame, upper_base: DataFrame) -> DataFrame:
     base forecasts onto the coherent subspace, without forming a matrix.
     (Z and V are held as kids_z and kids_v: column names are case-insensitive.)
     """
-    ub = upper_base.select("level", "node", "date", F.col("base").alias("_ub"))
+    # every level table feeds both passes; reliable checkpoints (in the shared checkpoint
+    # folder) materialise each once instead of recomputing the chain below it
+    ub = upper_base.select("level", "node", "date", F.col("base").alias("_ub")).checkpoint(eager=True)
 
     def upper(level: str) -> DataFrame:
         return ub.filter(F.col("level") == level).drop("level")
 
     leaves = series_base.select("state_id", "store_id", "dept_id", "item_id", "date", "base",
-                                F.col("base").alias("z"), F.lit(1.0).alias("v"))
+                                F.col("base").alias("z"), F.lit(1.0).alias("v")).checkpoint(eager=True)
     # up: store_dept
     sd = leaves.groupBy("state_id", "store_id", "dept_id", "date").agg(F.sum("z").alias("kids_z"), F.sum("v").alias("kids_v"))
     sd = sd.withColumn("node", F.concat_ws("|", "store_id", "dept_id")).join(upper("store_dept"), ["node", "date"], "left")
     sd = sd.select("*", F.coalesce("_ub", F.lit(0.0)).alias("b")).withColumns({
-        "z": (F.col("kids_v") * F.col("b") + F.col("kids_z")) / (F.col("kids_v") + 1), "v": F.col("kids_v") / (F.col("kids_v") + 1)})
+        "z": (F.col("kids_v") * F.col("b") + F.col("kids_z")) / (F.col("kids_v") + 1), "v": F.col("kids_v") / (F.col("kids_v") + 1)}).checkpoint(eager=True)
     st = sd.groupBy("state_id", "store_id", "date").agg(F.sum("z").alias("kids_z"), F.sum("v").alias("kids_v"))
     st = st.withColumn("node", F.col("store_id")).join(upper("store"), ["node", "date"], "left")
     st = st.select("*", F.coalesce("_ub", F.lit(0.0)).alias("b")).withColumns({
-        "z": (F.col("kids_v") * F.col("b") + F.col("kids_z")) / (F.col("kids_v") + 1), "v": F.col("kids_v") / (F.col("kids_v") + 1)})
+        "z": (F.col("kids_v") * F.col("b") + F.col("kids_z")) / (F.col("kids_v") + 1), "v": F.col("kids_v") / (F.col("kids_v") + 1)}).checkpoint(eager=True)
     sa = st.groupBy("state_id", "date").agg(F.sum("z").alias("kids_z"), F.sum("v").alias("kids_v"))
     sa = sa.withColumn("node", F.col("state_id")).join(upper("state"), ["node", "date"], "left")
     sa = sa.select("*", F.coalesce("_ub", F.lit(0.0)).alias("b")).withColumns({
-        "z": (F.col("kids_v") * F.col("b") + F.col("kids_z")) / (F.col("kids_v") + 1), "v": F.col("kids_v") / (F.col("kids_v") + 1)})
+        "z": (F.col("kids_v") * F.col("b") + F.col("kids_z")) / (F.col("kids_v") + 1), "v": F.col("kids_v") / (F.col("kids_v") + 1)}).checkpoint(eager=True)
     tot = sa.groupBy("date").agg(F.sum("z").alias("kids_z"), F.sum("v").alias("kids_v"))
     tot = tot.withColumn("node", F.lit("all")).join(upper("total"), ["node", "date"], "left")
     tot = tot.select("*", F.coalesce("_ub", F.lit(0.0)).alias("b")).withColumn(
-        "r", (F.col("kids_v") * F.col("b") + F.col("kids_z")) / (F.col("kids_v") + 1))
+        "r", (F.col("kids_v") * F.col("b") + F.col("kids_z")) / (F.col("kids_v") + 1)).checkpoint(eager=True)
     # down
     sa_r = sa.join(tot.select("date", F.col("r").alias("pr"), F.col("kids_z").alias("pZ"), F.col("kids_v").alias("pV")), "date") \
-        .withColumn("r", F.col("z") + F.col("v") / F.col("pV") * (F.col("pr") - F.col("pZ")))
+        .withColumn("r", F.col("z") + F.col("v") / F.col("pV") * (F.col("pr") - F.col("pZ"))).checkpoint(eager=True)
     st_r = st.join(sa_r.select("state_id", "date", F.col("r").alias("pr"), F.col("kids_z").alias("pZ"),
                                F.col("kids_v").alias("pV")), ["state_id", "date"]) \
-        .withColumn("r", F.col("z") + F.col("v") / F.col("pV") * (F.col("pr") - F.col("pZ")))
+        .withColumn("r", F.col("z") + F.col("v") / F.col("pV") * (F.col("pr") - F.col("pZ"))).checkpoint(eager=True)
     sd_r = sd.join(st_r.select("store_id", "date", F.col("r").alias("pr"), F.col("kids_z").alias("pZ"),
                                F.col("kids_v").alias("pV")), ["store_id", "date"]) \
-        .withColumn("r", F.col("z") + F.col("v") / F.col("pV") * (F.col("pr") - F.col("pZ")))
+        .withColumn("r", F.col("z") + F.col("v") / F.col("pV") * (F.col("pr") - F.col("pZ"))).checkpoint(eager=True)
     lf_r = leaves.join(sd_r.select("store_id", "dept_id", "date", F.col("r").alias("pr"), F.col("kids_z").alias("pZ"),
                                    F.col("kids_v").alias("pV")), ["store_id", "dept_id", "date"]) \
         .withColumn("r", F.col("z") + F.col("v") / F.col("pV") * (F.col("pr") - F.col("pZ")))
