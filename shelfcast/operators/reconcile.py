@@ -189,3 +189,20 @@ SELECT level, node, date, SUM(predicted_sales) AS predicted_total FROM (
   UNION ALL SELECT 'dept', a.dept_id, f.date, f.predicted_sales FROM fc f LEFT JOIN attrs a USING (store_id, item_id)
   UNION ALL SELECT 'item', f.item_id, f.date, f.predicted_sales FROM fc f)
 GROUP BY level, node, date"""
+
+# Composed after the master panel CTEs.
+RECONCILE_TOP_DOWN_SELECT = """
+, recent AS (SELECT * FROM master WHERE date > (SELECT MAX(date) FROM master) - INTERVAL 28 DAY),
+ser AS (SELECT a.store_id, a.item_id, COALESCE(r.s, 0) AS s
+        FROM (SELECT DISTINCT store_id, item_id FROM master) a
+        LEFT JOIN (SELECT store_id, item_id, SUM(sales) AS s FROM recent GROUP BY store_id, item_id) r
+          ON a.store_id = r.store_id AND a.item_id = r.item_id),
+st AS (SELECT store_id, SUM(s) AS st, COUNT(*) AS n FROM ser GROUP BY store_id),
+shares AS (SELECT ser.store_id, ser.item_id,
+                  CASE WHEN st.st <> 0 THEN ser.s / st.st ELSE 1.0 / st.n END AS share
+           FROM ser JOIN st ON ser.store_id = st.store_id),
+parent AS (SELECT store_id, CAST(date + INTERVAL 28 DAY AS DATE) AS date,
+                  CAST(SUM(sales) AS DOUBLE) AS parent_forecast
+           FROM recent GROUP BY store_id, date)
+SELECT s.store_id, s.item_id, p.date, p.parent_forecast, s.share, p.parent_forecast * s.share AS top_down_forecast
+FROM shares s JOIN parent p ON s.store_id = p.store_id"""
