@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontaminate, line_dedup, mixing, quality, simhash
+from shelfcast.llm import (decontaminate, line_dedup, lm_score, mixing, pii, quality, secret_scan, simhash,
+                           warc)
+from shelfcast.plans.workspace import shared_work_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,6 +53,46 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *[q[c].alias(c) for c in columns])
 
 
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, access keys and other secrets."""
+    found = secret_scan.find_secrets(read(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(spans) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("secrets", lambda s: s["kind"] != "literal")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), _sha256(listed(base)).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"), count("literal").alias("n_literal"))
+
+
+def private_text(spark: SparkSession, folder: str, key: str = "set your own key") -> DataFrame:
+    """The documents with surrogates in place of personal data."""
+    private = pii.pseudonymise(read(spark, folder, "documents").select("doc_id", "text"), key)
+    return private.select("doc_id", F.size("private.entities").cast("long").alias("n_entities"), "private.text",
+                          "private.entities")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return lm_score.score_documents(read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into WARC archives and report the records as they are read back."""
+    archives = warc.write_archives(read(spark, folder, "pages"), f"{shared_work_dir(spark)}/warc-{uuid.uuid4().hex}")
+    records = warc.read_archives(archives, with_payload=False)
+
+    def page(record_id: str) -> F.Column:
+        return F.regexp_extract(record_id, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"), "intact")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The training mixture: which documents to read in which epoch, block and order."""
     mixed = mixing.mix_sources(read(spark, folder, "documents").select("doc_id", "text", "source"))
