@@ -31,8 +31,9 @@ def _hashes(texts: list[str | None], order: int) -> tuple[list[np.ndarray], np.n
     coded = []
     for text in texts:
         words = text.encode().lower().split() if text else []
-        for w in set(words) - known.keys():
-            known[w] = xxhash.xxh64_intdigest(w) | 1
+        for w in set(words):
+            if w not in known:
+                known[w] = xxhash.xxh64_intdigest(w) | 1
         coded.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
     sizes = np.array([len(c) for c in coded], np.int64)
     owner = np.repeat(np.arange(len(texts)), sizes)
