@@ -78,9 +78,10 @@ def mix_sources(docs: DataFrame, budget: float | None = None, target_entropy: fl
     Null sources form one source. Null and empty texts cost nothing and follow the others. Repeated rows are separate
     documents. An empty table gives an empty mixture.
     """
-    names = {c: free_name(docs, c) for c in ("tokens", "source_", "weight", "repeats", "blocks", "block", "turn", "epoch")}
-    tokens, of, weight, repeats, blocks, block, turn, epoch = (F.col(x) for x in names.values())
-    counted = docs.withColumn(names["tokens"], count_tokens(F.col("text")))
+    names = {c: free_name(docs, c) for c in (
+        "tokens", "source_", "weight", "repeats", "blocks", "block", "turn", "epoch", "mark")}
+    tokens, of, weight, repeats, blocks, block, turn, epoch, mark = (F.col(x) for x in names.values())
+    counted = docs.withColumns({names["tokens"]: count_tokens(F.col("text")), names["mark"]: F.xxhash64("doc_id", "text")})
     sizes = save(counted.groupBy("source").agg(F.sum(tokens).alias("tokens")), "source-sizes")
     weights = save(source_weights(sizes, budget, target_entropy, max_repeats).select(
         F.col("source").alias(names["source_"]), F.col("weight").alias(names["weight"]),
@@ -89,7 +90,7 @@ def mix_sources(docs: DataFrame, budget: float | None = None, target_entropy: fl
     dealt = counted.join(weights, F.col("source").eqNullSafe(of))
 
     def random(*what: Column) -> Column:
-        return F.xxhash64(F.lit(seed), *what, "doc_id", "text")
+        return F.xxhash64(F.lit(seed), *what, mark)
 
     dealt = dealt.withColumn(names["block"], F.pmod(random(F.lit("block")), blocks)).withColumn(
         names["turn"], random(F.floor(repeats)))
