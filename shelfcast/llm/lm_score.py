@@ -99,9 +99,11 @@ def _score(order: int, parts: int, total: int):
         hashes, totals = hashes[by_value], totals[by_value]
         others = []  # for each order and word, how often the other documents have the n-gram
         for gram in grams:
-            at = np.minimum(np.searchsorted(hashes, gram), len(hashes) - 1)
-            _, same, own = np.unique(owner * len(hashes) + at, return_inverse=True, return_counts=True)
-            others.append(np.where(gram == 0, 0, totals[at] - own[same]))
+            whole, found = gram != 0, np.zeros(len(gram), np.int64)
+            at = np.searchsorted(hashes, gram[whole])
+            _, same, own = np.unique(owner[whole] * len(hashes) + at, return_inverse=True, return_counts=True)
+            found[whole] = totals[at] - own[same]
+            others.append(found)
         rest = np.maximum(total - sizes[owner], 1)
         value = np.maximum(others[0], 1) / rest
         for n in range(1, order):

@@ -1,6 +1,7 @@
 """Plain, slow versions of the corpus operators, to compare results with."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -87,3 +88,22 @@ def quality_counts(text):
     repeated = {k + j for places in at.values() if len(places) > 1 for k in places for j in range(5)}
     return (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated),
             len(w) < 10 or 100 * len(repeated) > 20 * len(w))
+
+
+def backoff_scores(docs):
+    """{doc_id: (n_words, n_backoff, mean log score)} of a bigram model that leaves the document itself out"""
+    words = {doc: re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(TO_LOWER)) for doc, text in docs}
+    ones, twos = Counter(), Counter()
+    for w in words.values():
+        ones.update(w)
+        twos.update(zip(w, w[1:]))
+    out = {}
+    for doc, w in words.items():
+        own, pairs, total, missed = Counter(w), Counter(zip(w, w[1:])), 0, 0
+        for k, x in enumerate(w):
+            n = twos[w[k - 1], x] - pairs[w[k - 1], x] if k else 0
+            missed += not n
+            rest = max(sum(ones.values()) - len(w), 1)
+            total += math.log(n / (ones[w[k - 1]] - own[w[k - 1]]) if n else 0.4 * max(ones[x] - own[x], 1) / rest)
+        out[doc] = (len(w), missed, total / len(w) if w else None)
+    return out
