@@ -71,7 +71,8 @@ def reorder_now(spark: SparkSession, source_dir: str) -> DataFrame:
 def schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns and types of the three raw inputs, to check files match the expected layout."""
     ws = _ws(spark, source_dir)
-    return diagnostics.schema_profile(spark, {n: ws.raw(n) for n in ("sales_train", "calendar", "sell_prices")})
+    return diagnostics.schema_profile(spark, {
+        n: spark.read.parquet(table_path(source_dir, n)) for n in ("sales_train", "calendar", "sell_prices")})
 
 
 def price_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -555,7 +556,7 @@ def approx_demand_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_active_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return exports.approx_active_items(_ws(spark, source_dir).master())
+    return exports.active_items(_ws(spark, source_dir).master())
 
 
 # ----- the global demand model ------------------------------------------------------------------

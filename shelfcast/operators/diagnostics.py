@@ -17,7 +17,6 @@ from shelfcast.config import (DEMAND_CLASS_ERRATIC, DEMAND_CLASS_INTERMITTENT, D
                               DEMAND_CLASS_SMOOTH, WEEKDAY_NAMES)
 from shelfcast.functions.numeric import (cents_to_dollars, div_round, sample_std_from_sums,
                                          sample_var_from_sums, to_cents)
-from shelfcast.functions.sizing import broadcast_if_bounded
 
 NO_EVENT = "None"
 
@@ -274,7 +273,7 @@ def event_eve_sales(master: DataFrame, calendar: DataFrame, event: str = "SuperB
     days = calendar.filter(F.col("event_name_1") == event).select("date")
     chosen = days.union(days.select(F.date_sub("date", 1).alias("date"))).distinct()
     rows = master.filter(F.col("dept_id") == dept).join(
-        broadcast_if_bounded(chosen, max_rows=200_000), "date", "left_semi")
+        chosen, "date", "left_semi")
     agg = rows.groupBy("year", "date", "event_name_1").agg(
         F.sum(_sales_long()).alias("foods_3_units"), F.sum(_cents()).alias("cents"))
     return agg.select("year", "date", "event_name_1", "foods_3_units",

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.functions.numeric import div_round, div_round_small, sample_std_from_sums, sample_std_small
-from shelfcast.functions.sizing import broadcast_if_bounded
 from shelfcast.sources.tables import SERIES_KEY
 
 
@@ -325,7 +324,7 @@ def shifted_features(enriched: DataFrame, horizon: int = 28) -> DataFrame:
 def train_val_test_split(master: DataFrame, calendar_clean: DataFrame, train_end_day: int = 1764,
                          val_days: int = 28, test_days: int = 28) -> DataFrame:
     """Label panel rows train, validation or test by their day number; later days are left out."""
-    days = broadcast_if_bounded(calendar_clean.select("date", "day_num"), max_rows=200_000)
+    days = calendar_clean.select("date", "day_num")
     j = master.select("store_id", "item_id", "date", "sales").join(days, "date", "inner")
     n = F.col("day_num")
     split = (F.when(n <= train_end_day, F.lit("train"))

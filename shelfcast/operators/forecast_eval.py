@@ -123,12 +123,17 @@ def wrmsse(master: DataFrame, forecast: DataFrame, cutoff: str, horizon: int = 2
     """
     cut = F.lit(cutoff).cast("date")
     end = F.date_add(cut, horizon)
-    rows = master.filter(F.col("date") < end).join(forecast, ["store_id", "item_id", "date"], "left")
-    daily_series = rows.select("store_id", "item_id", "state_id", "cat_id", "dept_id", "date",
-                               F.col("sales").cast("long").alias("s"),
-                               F.when(F.col("date") >= cut, F.coalesce("predicted_sales", F.lit(0.0)))
-                               .otherwise(F.lit(0.0)).alias("p"),
-                               to_cents(F.col("daily_revenue")).alias("c"))
+    series = ["store_id", "item_id", "state_id", "cat_id", "dept_id"]
+    sold = master.filter(F.col("date") < end).select(
+        *series, "date", F.col("sales").cast("long").alias("s"), F.lit(0.0).alias("p"),
+        to_cents(F.col("daily_revenue")).alias("c"))
+    # forecasts count on their own: a day may have one without a sales record
+    foreseen = forecast.filter((F.col("date") >= cut) & (F.col("date") < end)).join(
+        master.select(*series).distinct(), ["store_id", "item_id"]).select(
+        *series, "date", F.lit(0).cast("long").alias("s"), F.coalesce("predicted_sales", F.lit(0.0)).alias("p"),
+        F.lit(0).cast(sold.schema["c"].dataType).alias("c"))
+    daily_series = sold.unionByName(foreseen).groupBy(*series, "date").agg(
+        F.sum("s").alias("s"), F.sum("p").alias("p"), F.sum("c").alias("c"))
     # the node table feeds three aggregates; a reliable checkpoint (to the shared
     # checkpoint folder) materialises it once and cuts the eight-way lineage
     daily = _node_frames(daily_series.checkpoint(eager=True)).checkpoint(eager=True)

@@ -19,7 +19,6 @@ from shelfcast.config import (CLASS_SERVICE_Z, DEFAULT_POLICY, NEWSVENDOR_SHARES
 from shelfcast.functions import policy as pf
 from shelfcast.functions.numeric import (col_or_lit, div_round, int_moments, sample_std_from_sums,
                                          sample_var_from_sums, to_cents)
-from shelfcast.functions.sizing import broadcast_if_bounded, row_count_at_most
 from shelfcast.sources.tables import SERIES_KEY
 
 # ---------------------------------------------------------------------------------------
@@ -206,7 +205,7 @@ def forecast_summary(reconciled: DataFrame, prices: DataFrame, calendar: DataFra
     A missing spread (one forecast day) becomes half the mean. The price of a
     forecast day is the series' price of that day's week.
     """
-    weeks = broadcast_if_bounded(calendar.select("date", "wm_yr_wk"), max_rows=200_000)
+    weeks = calendar.select("date", "wm_yr_wk")
     p = prices.dropDuplicates(["store_id", "item_id", "wm_yr_wk"]).select(
         "store_id", "item_id", "wm_yr_wk", "sell_price")
     rows = reconciled.join(weeks, "date", "left").join(p, ["store_id", "item_id", "wm_yr_wk"], "left")
@@ -264,31 +263,11 @@ def inventory_policy(summary: DataFrame, stock: DataFrame, params: PolicyParams
     return out.select(*POLICY_COLUMNS)
 
 
-def policy_scenario_sweep(summary: DataFrame, stock: DataFrame, scenarios: DataFrame,
-                          max_scenarios: int = 10_000, chunk: int = 500) -> DataFrame:
-    """The policy of every series under every planning scenario, in one job.
-
-    Scenarios are planning parameters, not data: their count is checked against
-    ``max_scenarios`` and they are attached to each series row as a literal
-    array that is exploded in place, so the series rows are never shuffled or
-    paired with each other.
-    """
+def policy_scenario_sweep(summary: DataFrame, stock: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """The policy of every series under every planning scenario, in one job."""
     cols = ["scenario_id", "lead_time_days", "lead_time_std_days", "service_z", "holding_rate", "order_cost"]
-    if not row_count_at_most(scenarios, max_scenarios):
-        raise ValueError(f"more than {max_scenarios} planning scenarios")
-    rows = [r for r in scenarios.select(*cols).orderBy("scenario_id").collect()]
     j = summary.join(stock.select(*SERIES_KEY, "current_stock"), SERIES_KEY, "inner")
-    parts = []
-    for start in range(0, max(len(rows), 1), chunk):
-        lits = [F.struct(*[F.lit(r[c]).alias(c) for c in cols]) for r in rows[start:start + chunk]]
-        if not lits:
-            break
-        parts.append(j.withColumn("_sc", F.explode(F.array(*lits))).select("*", "_sc.*").drop("_sc"))
-    if not parts:
-        return j.select(F.lit(None).cast("int").alias("scenario_id"), *SERIES_KEY).limit(0)
-    expanded = parts[0]
-    for part in parts[1:]:
-        expanded = expanded.unionByName(part)
+    expanded = j.crossJoin(scenarios.select(*cols))
     out = policy_columns(expanded, F.col("lead_time_days"), F.col("lead_time_std_days"), F.col("service_z"),
                          F.col("holding_rate"), F.col("order_cost"), floor_eoq=False)
     return out.select(F.col("scenario_id").cast("int").alias("scenario_id"), *SERIES_KEY, "safety_stock",

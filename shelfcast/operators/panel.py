@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import cents_to_dollars, money_cents
-from shelfcast.functions.sizing import broadcast_if_bounded
 from shelfcast.sources.tables import ID_COLUMNS, SERIES_KEY, day_columns
 
 # Event placeholder written by the cleaned calendar for ordinary days.
@@ -142,9 +141,9 @@ def master_panel(fact: DataFrame, calendar_clean: DataFrame, prices: DataFrame)
     deduplicated weekly prices. A missing or NULL price becomes 0.0; revenue is
     sales x price rounded to whole cents.
     """
-    cal = broadcast_if_bounded(calendar_clean.select(
+    cal = calendar_clean.select(
         "day_num", "date", "wm_yr_wk", "wday", "month", "year", "is_weekend",
-        "event_name_1", "event_type_1", "snap_CA", "snap_TX", "snap_WI"), max_rows=200_000)
+        "event_name_1", "event_type_1", "snap_CA", "snap_TX", "snap_WI")
     joined = fact.join(cal, "day_num", "inner")
     priced = joined.join(distinct_prices(prices), ["store_id", "item_id", "wm_yr_wk"], "left")
     price = F.coalesce(F.col("sell_price"), F.lit(0.0))
@@ -167,12 +166,12 @@ def enriched_panel(wide: DataFrame, calendar: DataFrame, prices: DataFrame,
     """
     long = unpivot_sales(wide, keep_nulls=True, partitions=partitions)
     long = long.withColumn("d", F.concat(F.lit("d_"), F.col("day_num").cast("string")))
-    cal = broadcast_if_bounded(calendar.select(
+    cal = calendar.select(
         "d", "date", "wm_yr_wk", F.col("wday").cast("smallint").alias("wday"),
         F.col("month").cast("smallint").alias("month"), F.col("year").cast("smallint").alias("year"),
         "event_name_1", "event_type_1", "event_name_2", "event_type_2",
         F.col("snap_CA").cast("tinyint").alias("snap_CA"), F.col("snap_TX").cast("tinyint").alias("snap_TX"),
-        F.col("snap_WI").cast("tinyint").alias("snap_WI")), max_rows=200_000)
+        F.col("snap_WI").cast("tinyint").alias("snap_WI"))
     joined = long.join(cal, "d", "left")
     priced = joined.join(distinct_prices(prices), ["store_id", "item_id", "wm_yr_wk"], "left")
     return priced.select(*ID_COLUMNS, "d", F.col("sales").cast("smallint").alias("sales"), "date",

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.sizing import row_count_at_most
 from shelfcast.sources.tables import SERIES_KEY
 
 
@@ -143,17 +142,13 @@ def ols_inputs(master: DataFrame, forecast: DataFrame, attrs: DataFrame, lag_day
     """Base forecasts for ``reconcile_ols``: series from the forecast run (0 when missing) and upper nodes
     from their total sales ``lag_days`` earlier."""
     dates = forecast.select("date").distinct()
-    if not row_count_at_most(dates, 10_000):
-        raise ValueError("forecast horizon longer than 10000 days")
-    horizon = sorted(r["date"] for r in dates.collect())
     series = master.select(*SERIES_KEY).distinct().join(
         attrs.select(*SERIES_KEY, "state_id", "dept_id"), SERIES_KEY, "inner")
-    # every series gets every forecast date: a literal list of the (bounded) horizon, exploded in place
-    grid = series.withColumn("date", F.explode(F.array(*[F.lit(d) for d in horizon])))
+    grid = series.crossJoin(dates)  # every series gets every forecast date
     sb = grid.join(forecast.select(*SERIES_KEY, "date", "predicted_sales"), [*SERIES_KEY, "date"], "left") \
         .select("state_id", "store_id", "dept_id", "item_id", "date",
                 F.coalesce("predicted_sales", F.lit(0.0)).alias("base"))
-    past = master.join(F.broadcast(dates.select(F.date_sub("date", lag_days).alias("_d"), "date")),
+    past = master.join(dates.select(F.date_sub("date", lag_days).alias("_d"), "date"),
                        master["date"] == F.col("_d"), "inner").drop(master["date"]).drop("_d")
     levels = [("total", "'all'"), ("state", "state_id"), ("store", "store_id"),
               ("store_dept", "concat_ws('|', store_id, dept_id)")]

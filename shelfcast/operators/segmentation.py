@@ -34,7 +34,8 @@ def running_share(items: DataFrame, value: str, key: str, group: str | None = No
     g = [F.col(group)] if group else []
     order = [F.col(value).desc(), F.col(key)]
     ordered = items.repartitionByRange(*g, *order).sortWithinPartitions(*g, *order)
-    tagged = ordered.withColumn("_part", F.spark_partition_id())
+    # written once: both branches below must see the same partition numbers
+    tagged = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
     gkeys = ["_part"] + ([group] if group else [])
     w = Window.partitionBy(*gkeys).orderBy(*order)
     local = tagged.select("*", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
