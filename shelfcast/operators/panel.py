@@ -133,6 +133,19 @@ def active_snap_flag(state: Column) -> Column:
     return expr.otherwise(F.lit(0)).cast("tinyint")
 
 
+def with_week_price(panel: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the week's ``sell_price`` to panel rows, NULL where the series has none that week.
+
+    A series' prices are gathered into one map first, at most one entry per week. The join then needs the series keys
+    alone, by which the panel is clustered already, so its rows stay where they are.
+    """
+    entry = F.struct("wm_yr_wk", "sell_price")
+    series = distinct_prices(prices).groupBy("store_id", "item_id").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("_prices"))
+    joined = panel.join(series, ["store_id", "item_id"], "left")
+    return joined.withColumn("sell_price", F.try_element_at("_prices", F.col("wm_yr_wk"))).drop("_prices")
+
+
 def master_panel(fact: DataFrame, calendar_clean: DataFrame, prices: DataFrame) -> DataFrame:
     """The master daily panel that most analytics read (18 columns).
 
@@ -144,8 +157,8 @@ def master_panel(fact: DataFrame, calendar_clean: DataFrame, prices: DataFrame)
     cal = calendar_clean.select(
         "day_num", "date", "wm_yr_wk", "wday", "month", "year", "is_weekend",
         "event_name_1", "event_type_1", "snap_CA", "snap_TX", "snap_WI")
-    joined = fact.join(cal, "day_num", "inner")
-    priced = joined.join(distinct_prices(prices), ["store_id", "item_id", "wm_yr_wk"], "left")
+    joined = fact.join(F.broadcast(cal), "day_num", "inner")
+    priced = with_week_price(joined, prices)
     price = F.coalesce(F.col("sell_price"), F.lit(0.0))
     return priced.select(
         *ID_COLUMNS, "date", "wm_yr_wk", "wday", "month", "year", "is_weekend",
@@ -172,8 +185,8 @@ def enriched_panel(wide: DataFrame, calendar: DataFrame, prices: DataFrame,
         "event_name_1", "event_type_1", "event_name_2", "event_type_2",
         F.col("snap_CA").cast("tinyint").alias("snap_CA"), F.col("snap_TX").cast("tinyint").alias("snap_TX"),
         F.col("snap_WI").cast("tinyint").alias("snap_WI"))
-    joined = long.join(cal, "d", "left")
-    priced = joined.join(distinct_prices(prices), ["store_id", "item_id", "wm_yr_wk"], "left")
+    joined = long.join(F.broadcast(cal), "d", "left")
+    priced = with_week_price(joined, prices)
     return priced.select(*ID_COLUMNS, "d", F.col("sales").cast("smallint").alias("sales"), "date",
                          "wm_yr_wk", "wday", "month", "year", "event_name_1", "event_type_1",
                          "event_name_2", "event_type_2", "snap_CA", "snap_TX", "snap_WI", "sell_price")

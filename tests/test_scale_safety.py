@@ -3,10 +3,12 @@
 import datetime as dt
 import math
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators import exports, forecast_eval, inventory, segmentation
+from shelfcast.operators import exports, forecast_eval, inventory, panel, segmentation
 from shelfcast.plans import forecaster
+from shelfcast.sources import tables
 
 DAY = dt.date(2024, 1, 1)
 
@@ -73,3 +75,25 @@ def test_predictions_are_null_where_a_feature_is(spark):
     out = forecaster.predict(model, rows).select("x", "prediction").collect()
     assert all((r["prediction"] is None) == (r["x"] is None) and (r["prediction"] or 0) >= 0 for r in out)
     assert [name for name, _ in forecaster.feature_importance(model, ["x"])] == ["x"]
+
+
+def test_series_stay_where_they_are_when_prices_are_large(spark, data_dir):
+    """From the unpivot on, neither the price join nor a series window moves the daily rows."""
+    folder = f"{data_dir}/sf0.001"
+    spark.catalog.clearCache()  # else the plan may read a panel that another test has cached
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        master = panel.master_panel(
+            panel.daily_sales_fact(tables.read_sales_wide(spark, folder), None),
+            panel.clean_calendar(tables.read_table(spark, folder, "calendar")),
+            tables.read_table(spark, folder, "sell_prices"))
+        series = Window.partitionBy("store_id", "item_id").orderBy("date")
+        priced = master.select("*", F.lag("sell_price").over(series).alias("last_price"))
+        plan = priced._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    above = plan[:plan.index("Generate")]
+    assert "Window" in above and "SortMergeJoin" in above and "Exchange hashpartitioning" not in above
