@@ -7,7 +7,6 @@ builds the master panel and other shared tables once.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,8 +49,8 @@ def historical_inventory_policy(spark: SparkSession, source_dir: str) -> DataFra
 def current_stock_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest valid stock count per series, merged into the current-stock table."""
     ws = _ws(spark, source_dir)
-    empty = ws.current_stock().limit(0)
-    merged = inventory.upsert_stock_snapshot(empty, ws.raw("stock_counts"))
+    stored = ws.stored("current_stock")
+    merged = inventory.upsert_stock_snapshot(ws.current_stock() if stored is None else stored, ws.raw("stock_counts"))
     return ws.publish(merged, "current_stock")
 
 
@@ -480,21 +479,23 @@ def feed_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.feed_arrival_lag(_ws(spark, source_dir).raw("sales_feed"))
 
 
+def _uploads(ws: RetailWorkspace, source_dir: str) -> DataFrame:
+    """All uploads, after new ones have been read; progress outlives the session."""
+    folder = f"{ws.tables_dir()}/feed"
+    feed.store_uploads(ws.spark, table_path(source_dir, "sales_feed"), ws.series_attributes(), folder).awaitTermination()
+    return feed.stored_uploads(ws.spark, folder)
+
+
 def _feed_winners(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the feed merge stream over the feed folder once (resumable from its checkpoint)."""
-    ws = _ws(spark, source_dir)
-    name = f"feed_winners_{abs(hash(ws.run_dir())) % 10**8}"
-    if not spark.catalog.tableExists(name):
-        query = feed.upsert_stream(spark, table_path(source_dir, "sales_feed"), ws.series_attributes(),
-                                   ws.table_path(f"{name}_checkpoint"), name, once=True)
-        query.awaitTermination()
-    return spark.table(name)
+    return feed.winning_rows(feed.accepted_feed(_uploads(_ws(spark, source_dir), source_dir)))
 
 
 def sales_feed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merged feed rows (latest report wins); the daily fact with them is written as a table."""
+    """Merged feed rows (latest report wins); the daily fact with them and the rejected rows are written as tables."""
     ws = _ws(spark, source_dir)
-    winners = _feed_winners(spark, source_dir)
+    uploads = _uploads(ws, source_dir)
+    ws.publish(quality.rejected_rows(uploads), "sales_feed_quarantine")
+    winners = feed.winning_rows(feed.accepted_feed(uploads))
     fact = ws.master().select("store_id", "item_id", "date", "sales")
     ws.publish(feed.merge_into_daily_fact(fact, winners), "fact_daily_sales_merged")
     return winners
@@ -561,16 +562,27 @@ def approx_active_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----- the global demand model ------------------------------------------------------------------
 
+def _codes(ws: RetailWorkspace) -> DataFrame:
+    return ws.shared("category_codes", lambda: exports.category_codes(ws.raw("sales_train")))
+
+
 def _split_rows(ws: RetailWorkspace) -> DataFrame:
-    return ws.shared("model_split", lambda: forecaster.temporal_split(ws.model_features()))
+    return ws.shared("model_split", lambda: forecaster.with_codes(
+        forecaster.temporal_split(ws.model_features()), _codes(ws)))
 
 
-def _tweedie_model(ws: RetailWorkspace):
-    def fit():
-        model = forecaster.fit_tweedie(_split_rows(ws).filter(F.col("split") == "train"))
-        model.write().overwrite().save(ws.table_path("model_tweedie"))
+def _model(ws: RetailWorkspace, name: str, fit) -> forecaster.BoostedTrees:
+    """The model ``name``, fitted once and saved with its category codes."""
+    def build():
+        model = fit(_split_rows(ws))
+        model.save(ws.spark, ws.table_path(name))
+        _codes(ws).write.parquet(ws.table_path(f"{name}/codes"))
         return model
-    return ws.remember("model_tweedie", fit)
+    return ws.remember(name, build)
+
+
+def _tweedie_model(ws: RetailWorkspace) -> forecaster.BoostedTrees:
+    return _model(ws, "model_tweedie", forecaster.fit_tweedie)
 
 
 def temporal_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -589,22 +601,12 @@ def fit_tweedie_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fit_squared_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _ws(spark, source_dir)
-
-    def fit():
-        model = forecaster.fit_squared(_split_rows(ws))
-        model.write().overwrite().save(ws.table_path("model_squared"))
-        return model
-    return _validation_predictions(ws, ws.remember("model_squared", fit))
+    return _validation_predictions(ws, _model(ws, "model_squared", forecaster.fit_squared))
 
 
 def fit_poisson_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _ws(spark, source_dir)
-
-    def fit():
-        model = forecaster.fit_poisson(_split_rows(ws).filter(F.col("split") == "train"))
-        model.write().overwrite().save(ws.table_path("model_poisson"))
-        return model
-    return _validation_predictions(ws, ws.remember("model_poisson", fit))
+    return _validation_predictions(ws, _model(ws, "model_poisson", forecaster.fit_poisson))
 
 
 def validate_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -616,8 +618,8 @@ def predict_demand(spark: SparkSession, source_dir: str, horizon: int = 28) -> D
     """Score the saved model on the feature rows of the last ``horizon`` history days."""
     ws = _ws(spark, source_dir)
     _tweedie_model(ws)
-    model = PipelineModel.load(ws.table_path("model_tweedie"))
-    rows = ws.model_features()
+    model = forecaster.BoostedTrees.load(spark, ws.table_path("model_tweedie"))
+    rows = forecaster.with_codes(ws.model_features(), spark.read.parquet(ws.table_path("model_tweedie/codes")))
     last = rows.agg(F.max("date").alias("_last"))
     recent = rows.withColumn("_one", F.lit(1)).join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one") \
         .filter(F.col("date") > F.date_sub("_last", horizon))
@@ -641,9 +643,9 @@ def replenishment_run(spark: SparkSession, source_dir: str, horizon: int = 28) -
     the per-series policy and the two written facts."""
     ws = _ws(spark, source_dir)
     feats = ws.shared("shifted_features", lambda: features.shifted_features(ws.enriched(), horizon))
-    rows = forecaster.temporal_split(feats, val_days=horizon)
-    model = forecaster.fit_tweedie(rows.filter(F.col("split") == "train"))
-    model.write().overwrite().save(ws.table_path("model_replenishment"))
+    rows = ws.shared("shifted_split", lambda: forecaster.with_codes(
+        forecaster.temporal_split(feats, val_days=horizon), _codes(ws)))
+    model = ws.remember("model_replenishment", lambda: forecaster.fit_tweedie(rows))
     scored = forecaster.predict(model, rows.filter(F.col("split") == "validation"))
     ws.publish(forecaster.accuracy(scored), "replenishment_holdout_accuracy")
     fc = scored.select("store_id", "item_id", "date", F.col("prediction").alias("predicted_sales"))

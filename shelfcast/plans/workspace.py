@@ -7,15 +7,18 @@ joins once. Persisted blocks keep their lineage: if an executor is lost, Spark
 recomputes the missing partitions from the sources.
 
 Tables that a job publishes for later jobs (the "write ... as a table" steps)
-go to a folder of this run under the cluster's checkpoint directory
-(``spark.checkpoint.dir``) and are registered as temporary views by name, so a
-rerun replaces the table a name refers to without touching earlier files.
+outlive the session. They lie in the shared folder that holds the checkpoints
+(``spark.checkpoint.dir``), apart for each source folder. Every publication is
+a new version, which replaces the one before only once it is complete; old
+versions stay until they are removed by hand.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
+import time
 import uuid
 
 from pyspark import StorageLevel
@@ -156,27 +159,30 @@ class RetailWorkspace:
                 self._run_dir = os.path.join(shared_work_dir(self.spark), f"shelfcast-run-{uuid.uuid4().hex[:12]}")
             return self._run_dir
 
-    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                fmt: str = "parquet", view: bool = True) -> DataFrame:
-        """Write ``df`` as table ``name`` of this run and register it as a view; returns the table read back.
-
-        The path lies in this run's own folder, so overwriting replaces only what
-        this run wrote.
-        """
-        path = os.path.join(self.run_dir(), name)
-        writer = df.write.mode("overwrite")
+    def tables_dir(self) -> str:
+        """The folder of this source's published tables, the same in every session."""
+        shared = self.spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or os.path.dirname(
+            shared_work_dir(self.spark))
+        source = self.source_dir if "://" in self.source_dir else os.path.abspath(self.source_dir)
+        return f"{shared}/shelfcast-tables/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+    def stored(self, name: str) -> DataFrame | None:
+        """The latest complete version of a published table, by whichever session; None if there is none."""
+        spark = self.spark
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.tables_dir()}/{name}/*/_SUCCESS")
+        files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        versions = sorted(f.getPath().getParent().toString() for f in files or [])
+        return spark.read.parquet(versions[-1]) if versions else None
+
+    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as a new version of table ``name`` and register it as a view; returns the table read back."""
+        path = f"{self.tables_dir()}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(path)
+        back = self.spark.read.parquet(path)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        if fmt == "csv":
-            writer.option("header", True).csv(path)
-            back = self.spark.read.schema(df.schema).option("header", True).csv(path)
-        else:
-            writer.parquet(path)
-            back = self.spark.read.parquet(path)
-            if partition_by:
-                back = back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in df.columns])
-        if view:
-            back.createOrReplaceTempView(name)
+            back = back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in df.columns])
+        back.createOrReplaceTempView(name)
         return back
 
     def table_path(self, name: str) -> str:

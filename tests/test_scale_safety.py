@@ -7,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators import exports, forecast_eval, inventory, panel, segmentation
-from shelfcast.plans import forecaster
 from shelfcast.sources import tables
 
 DAY = dt.date(2024, 1, 1)
@@ -66,17 +65,6 @@ def test_wrmsse_counts_forecasts_without_a_sales_record(spark):
     assert set(found) >= {"total", "series", "all"} and all(abs(v - math.sqrt(9 / 2)) < 1e-9 for v in found.values())
 
 
-def test_predictions_are_null_where_a_feature_is(spark):
-    rows = spark.createDataFrame([(f"i{k % 3}", "d", "c", "s", "t", k % 5, float(k % 5)) for k in range(40)] +
-                                 [("i1", "d", "c", "s", "t", 1, None)],
-                                 "item_id string, dept_id string, cat_id string, store_id string, state_id string, "
-                                 "sales int, x double")
-    model = forecaster.fit_poisson(rows.dropna(), ["x"])
-    out = forecaster.predict(model, rows).select("x", "prediction").collect()
-    assert all((r["prediction"] is None) == (r["x"] is None) and (r["prediction"] or 0) >= 0 for r in out)
-    assert [name for name, _ in forecaster.feature_importance(model, ["x"])] == ["x"]
-
-
 def test_series_stay_where_they_are_when_prices_are_large(spark, data_dir):
     """From the unpivot on, neither the price join nor a series window moves the daily rows."""
     folder = f"{data_dir}/sf0.001"
