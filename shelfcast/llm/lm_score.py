@@ -116,7 +116,7 @@ def _score(order: int, parts: int, total: int):
     return score
 
 
-def score_documents(docs: DataFrame, order: int = 2, chunk_words: int = 2_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, chunk_words: int = 2_000_000) -> DataFrame:
     """``(doc_id, n_words, n_backoff, score)`` for each document.
 
     ``n_backoff`` counts the words whose longest n-gram no other document has; ``score`` is the mean natural logarithm

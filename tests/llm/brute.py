@@ -90,20 +90,29 @@ def quality_counts(text):
             len(w) < 10 or 100 * len(repeated) > 20 * len(w))
 
 
-def backoff_scores(docs):
-    """{doc_id: (n_words, n_backoff, mean log score)} of a bigram model that leaves the document itself out"""
+def backoff_scores(docs, order=3):
+    """{doc_id: (n_words, n_backoff, mean log score)} of an n-gram model that leaves the document itself out"""
+    def grams(w):
+        return Counter(tuple(w[k:k + n]) for n in range(1, order + 1) for k in range(len(w) - n + 1))
+
     words = {doc: re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(TO_LOWER)) for doc, text in docs}
-    ones, twos = Counter(), Counter()
+    everywhere, size = Counter(), sum(map(len, words.values()))
     for w in words.values():
-        ones.update(w)
-        twos.update(zip(w, w[1:]))
+        everywhere.update(grams(w))
     out = {}
     for doc, w in words.items():
-        own, pairs, total, missed = Counter(w), Counter(zip(w, w[1:])), 0, 0
-        for k, x in enumerate(w):
-            n = twos[w[k - 1], x] - pairs[w[k - 1], x] if k else 0
-            missed += not n
-            rest = max(sum(ones.values()) - len(w), 1)
-            total += math.log(n / (ones[w[k - 1]] - own[w[k - 1]]) if n else 0.4 * max(ones[x] - own[x], 1) / rest)
+        own, total, missed = grams(w), 0, 0
+        for k in range(len(w)):
+            for n in range(order, 0, -1):
+                gram = tuple(w[k - n + 1:k + 1]) if k >= n - 1 else ()
+                count = everywhere[gram] - own[gram]
+                missed += n == order and not count
+                if n == 1:
+                    value = max(count, 1) / max(size - len(w), 1)
+                elif count:
+                    value = count / (everywhere[gram[:-1]] - own[gram[:-1]])
+                if n == 1 or count:
+                    total += math.log(0.4 ** (order - n) * value)
+                    break
         out[doc] = (len(w), missed, total / len(w) if w else None)
     return out

@@ -137,6 +137,13 @@ def test_scores(docs):
     assert [found[d][2] for d, _ in DOCS] == [x and pytest.approx(x) for x in (expected[d][2] for d, _ in DOCS)]
 
 
+def test_scores_see_two_words_of_context(spark):
+    """Every pair of words is known from other documents, but only the first text's triples are."""
+    texts = ["a b c", "a b c", "x b d", "a b d"]
+    found = by_id(lm_score.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert found[0][1] == 2 and found[3][1] == 3  # the first two words of a text never have two before them
+
+
 def test_secrets():
     """Credentials are made up for the test."""
     text = 'é KEY = "Zx81kQpw77LmN2"\nuser = "someone"\ndb_password = KEY\nToken: abcdef9\ntoken: short\nAKIA' + "Q7" * 9
