@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
@@ -161,6 +161,12 @@ def near_links(values: DataFrame, max_bits: int, max_group: int = 32768) -> Data
     return dealt.repartition(tasks, "mask", "block").select("fp").mapInPandas(search, "a long, b long")
 
 
+def _with_root(classes: DataFrame, max_bits: int) -> DataFrame:
+    """Rows of distinct fingerprints ``fp`` with the ``root`` of their group, a fingerprint too and never null."""
+    roots = connected_components(near_links(classes.select("fp"), max_bits))
+    return classes.join(roots, F.col("fp") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def near_duplicate_groups(docs: DataFrame, max_bits: int = 2, shingle: int = 3) -> DataFrame:
     """One row ``(doc_id, simhash, component_id)`` per document.
 
@@ -171,8 +177,7 @@ def near_duplicate_groups(docs: DataFrame, max_bits: int = 2, shingle: int = 3)
     marked = save(with_fingerprint(docs.select("doc_id", "text"), "simhash", shingle).select(
         "doc_id", "simhash"), "fingerprints")
     classes = save(marked.groupBy(F.col("simhash").alias("fp")).agg(F.min("doc_id").alias("first")), "classes")
-    roots = connected_components(near_links(classes.select("fp"), max_bits))
-    joined = classes.join(roots, F.col("fp") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fp"))
+    joined = _with_root(classes, max_bits)
     least = joined.groupBy("root").agg(F.min("first").alias("component_id"))
     named = joined.join(least, "root").select(F.col("fp").alias("simhash"), "component_id")
     return marked.join(named, "simhash").select("doc_id", "simhash", "component_id")
@@ -181,12 +186,12 @@ def near_duplicate_groups(docs: DataFrame, max_bits: int = 2, shingle: int = 3)
 def drop_near_duplicates(docs: DataFrame, max_bits: int = 2, shingle: int = 3) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id; columns as in the input.
 
-    Where several rows carry that id, one of them stays. Rows of a group without any id are reduced to one as well.
+    Groups are told apart by their texts alone, so ids may be missing or repeated. A row without an id stays only where
+    its whole group has none.
     """
-    def key(doc_id: Column) -> Column:  # null ids too need a value to be joined and reduced by
-        return F.coalesce(F.concat(F.lit("#"), doc_id.cast("string")), F.lit(""))
-
-    kept_id = free_name(docs, "kept_id")
-    groups = near_duplicate_groups(docs, max_bits, shingle).select(key(F.col("component_id")).alias(kept_id)).distinct()
-    kept = docs.withColumn(kept_id, key(F.col("doc_id"))).join(groups, kept_id, "left_semi")
-    return kept.dropDuplicates([kept_id]).select(*docs.columns)
+    fp, row = free_name(docs, "fp"), free_name(docs, "row")
+    marked = save(with_fingerprint(docs, fp, shingle).withColumn(row, F.monotonically_increasing_id()), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    classes = save(marked.groupBy(F.col(fp).alias("fp")).agg(F.min(order).alias("first")), "classes")
+    kept = _with_root(classes, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    return marked.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").select(*docs.columns)

@@ -8,8 +8,8 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (components, decontaminate, line_dedup, lm_score, mixing, pii, quality, secret_scan, simhash,
-                           url_filter, warc)
+from shelfcast.llm import (components, decontaminate, line_dedup, lm_score, mixing, pii, quality, secret_scan,
+                           simhash, url_filter, warc)
 
 WORDS = "lorem ipsum dolor sit amet consetetur sadipscing elitr sed diam nonumy eirmod tempor invidunt ut labore".split()
 PROSE = [" ".join(WORDS[(k * j + j // 5) % 16] + str(k * j % 7) for j in range(60)) + "." for k in range(1, 8)]
@@ -70,6 +70,13 @@ def test_near_duplicates(docs):
     assert {d: (f % 2**64, c) for d, (f, c) in wide.items()} == brute.near_groups(DOCS, 9, 1)
 
 
+def test_one_document_stays_of_each_group(spark):
+    """Different texts stay, whether their ids are missing or the same."""
+    rows = [(None, PROSE[0]), (None, PROSE[1]), (None, PROSE[1]), (7, PROSE[2]), (7, PROSE[3]), (3, PROSE[3]), (None, PROSE[3])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, PROSE[0]), (None, PROSE[1]), (7, PROSE[2]), (3, PROSE[3])])
+
+
 def test_crowded_blocks_are_dealt_again(spark):
     """Fingerprints that agree in most bits, with room for few in a group."""
     values = [(0x5A5A << 40) ^ (k * 37 % 1024) << 5 for k in range(300)]
