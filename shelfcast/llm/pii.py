@@ -21,24 +21,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Frequent given names by gender and script.
-GIVEN_NAMES = {
-    ("female", "latin"): "Alice Anna Barbara Carla Clara Elena Emily Emma Eva Fatima Grace Hannah Helen Ines Isabel Jane "
-                         "Julia Karen Laura Linda Lucia Maria Marie Mary Nina Olivia Patricia Rosa Sarah Sofia Susan",
-    ("male", "latin"): "Adam Ahmed Carlos Daniel David Diego Felix George Hans Henry Hugo Jack James John Jorge José Juan "
-                       "Karl Louis Luis Lukas Mark Michael Miguel Paul Pedro Peter Pierre Robert Thomas William",
-    ("female", "cyrillic"): "Анна Вера Галина Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("male", "cyrillic"): "Александр Алексей Андрей Борис Виктор Владимир Дмитрий Иван Михаил Николай Олег Павел Сергей",
-    ("female", "greek"): "Αικατερίνη Άννα Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Μαρία Σοφία",
-    ("male", "greek"): "Αλέξανδρος Ανδρέας Βασίλης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-GIVEN = {name: names.split() for names in GIVEN_NAMES.values() for name in names.split()}
+from shelfcast.llm.given_names import GIVEN
+
 # Characters that may stand for each other: vowels and consonants of each script, and digits.
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåæèéêëìíîïòóôõöøùúûüýÿ", "çñß", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
            "αειουηω", "βγδζθκλμνξπρστφχψ", "0123456789"]
 CLASS = {c: letters for letters in LETTERS for c in letters}
 
-_SURNAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+TITLES = {"Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Señor", "Señora", "Madame", "Monsieur"}
+# Capitalised words that follow a name without being part of it.
+NOT_NAMES = set("""
+    A After All Also An And As At Avenue But By CEO Church College Company Corporation Center Centre For Foundation From He Her
+    High His Hospital However I If In Inc Institute Is It Its LLC Ltd Museum My No Not Of On Or Our Park PhD Road School She
+    Since So Square Street That The Their Then There These They This Those To University Was We What When Where Which While Who
+    Why With Yes You Your Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March April May June July
+    August September October November December""".split())
+
+_UPPER = f"[{''.join(c for c in map(chr, range(0x41, 0x530)) if c.isupper())}]"
+_REST = r"[^\W\d_]*(?:[-'’](?!s\b)[^\W\d_]+)*"
+NAME_WORD = re.compile(rf"{_UPPER}(?<!\w.){_REST}")
+# Two or more capitalised words in a row. Only initials and titles may have a full stop between them and the next word.
+NAME_RUN = re.compile(rf"""{_UPPER}(?<!\w.){_REST}
+    (?:(?:[ ]|(?<=\b{_UPPER})\.[ ]?|(?:{"|".join(rf"(?<=\b{t})" for t in sorted(TITLES))})\.[ ])
+       (?:(?:van|von|de|del|della|der|den|di|da|do|dos|du|la|le|el|al|bin|ibn|ter|zu)[ ]){{0,3}}{_UPPER}{_REST})+""", re.X)
 PATTERN = re.compile(rf"""
     (?P<email>(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}}\b)
   | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))
@@ -48,8 +53,6 @@ PATTERN = re.compile(rf"""
   | (?P<ssn>\b\d{{3}}-\d{{2}}-\d{{4}}\b)
   | (?P<card>(?<!\w)\d(?:[ -]?\d){{12,18}}(?!\w))
   | (?P<code>\b(?=[a-f]*\d)[0-9a-f]{{32,}}\b)
-  | \b(?P<given>{"|".join(sorted(GIVEN, key=len, reverse=True))})[ ](?P<surname>(?=[^\W\d_a-z]){_SURNAME})
-  | \b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señora?|Madame|Monsieur)\.?[ ](?P<titled>(?=[^\W\d_a-z]){_SURNAME})
 """, re.X)
 
 
@@ -98,6 +101,8 @@ class Surrogates:
         return "".join(out)
 
     def _of(self, kind: str, value: str) -> str:
+        if kind == "given" and "-" in value:
+            return "-".join(self.of(kind, part) for part in value.split("-"))
         if kind == "given":
             names = GIVEN[value]
             return names[self._next(names.index(value), len(names), f"given/{names[0]}")]
@@ -127,31 +132,69 @@ def _luhn(body: str) -> int:
     return sum(digits[1::2]) + sum(2 * d - 9 * (d > 4) for d in digits[::2])
 
 
+def _is_given(word: str) -> bool:
+    """Whether a word is a known given name, or several joined by hyphens."""
+    return word in GIVEN or "-" in word and all(part in GIVEN for part in word.split("-"))
+
+
+def find_names(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of each word of the full and titled names in a text: given name, initial or surname.
+
+    A name starts with a title or a known given name. Given names and initials follow, then up to two surnames, or three
+    after a title; more capitalised words than that are a headline, in which the first one alone is the surname.
+    """
+    spans = []
+    for run in NAME_RUN.finditer(text):
+        places = [m.span() for m in NAME_WORD.finditer(text, *run.span())]
+        words, k = [text[a:b] for a, b in places], 0
+        while k < len(words):
+            titled = words[k] in TITLES
+            if not titled and not _is_given(words[k]):
+                k += 1
+                continue
+            while k < len(words) and words[k] in TITLES:
+                k += 1
+            first = k
+            while k < len(words) and (_is_given(words[k]) or len(words[k]) == 1):
+                k += 1
+            family = k
+            while k < len(words) and words[k] not in NOT_NAMES and words[k] not in TITLES:
+                k += 1
+            if k - family > 2 + titled:
+                k = family + 1
+            last = max((j for j in range(first, k) if len(words[j]) > 1), default=None)
+            if last is None or k - first < 2 - titled:
+                continue
+            for j in range(first, k):
+                given = _is_given(words[j]) and (j < last or j == first and not titled)
+                spans.append((*places[j], "initial" if len(words[j]) == 1 else "given" if given else "surname"))
+    return spans
+
+
 def replace(text: str | None, surrogates: Surrogates) -> dict:
     """The text with surrogates, and its entities: kind, place in the original, surrogate and a keyed hash of the value.
 
-    Surnames that a full name or a title has introduced are replaced wherever else the text has them.
+    Given names and surnames that a full name or a title has introduced are replaced wherever else the text has them;
+    initials within a name only.
     """
     if not text:
         return {"text": text, "entities": []}
-    spans, surnames = [], set()
-    for m in PATTERN.finditer(text):
-        for kind, value in m.groupdict().items():
-            if value is not None:
-                surname = kind in ("surname", "titled")
-                spans.append((*m.span(kind), "surname" if surname else kind))
-                if surname:
-                    surnames.add(value)
-    if surnames:
-        taken = {start for start, _, _ in spans}
-        known = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(surnames, key=len, reverse=True)))})\b")
-        covered = sorted(spans)
-        at = 0
-        for m in known.finditer(text):
-            while at < len(covered) and covered[at][1] <= m.start():
-                at += 1
-            if m.start() not in taken and (at == len(covered) or covered[at][0] >= m.end()):
-                spans.append((*m.span(), "surname"))
+    spans = [(*m.span(), m.lastgroup) for m in PATTERN.finditer(text)]
+    names, known = find_names(text), {}
+    for start, end, kind in names:
+        if kind != "initial":
+            known.setdefault(text[start:end], kind)
+    if known:
+        again = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(known, key=len, reverse=True)))})\b")
+        taken = {start for start, _, _ in names}
+        names += [(*m.span(), known[m[0]]) for m in again.finditer(text) if m.start() not in taken]
+    free, at = [], 0
+    for start, end, kind in sorted(names):  # names within an address or another name are replaced with it
+        while at < len(spans) and spans[at][1] <= start:
+            at += 1
+        if (at == len(spans) or spans[at][0] >= end) and (not free or free[-1][1] <= start):
+            free.append((start, end, kind))
+    spans += free
     out, done, entities = [], 0, []
     for start, end, kind in sorted(spans):
         new = surrogates.of(kind, text[start:end])

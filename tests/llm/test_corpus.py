@@ -8,7 +8,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (components, decontaminate, line_dedup, lm_score, mixing, pii, quality, secret_scan,
+from shelfcast.llm import (components, decontaminate, given_names, line_dedup, lm_score, mixing, pii, quality, secret_scan,
                            simhash, url_filter, warc)
 
 WORDS = "lorem ipsum dolor sit amet consetetur sadipscing elitr sed diam nonumy eirmod tempor invidunt ut labore".split()
@@ -178,6 +178,30 @@ def test_surrogates(spark):
     assert all(one.of("phone", f"{k:03}") != f"{k:03}" for k in range(1000))
 
 
+@pytest.mark.parametrize("text, kinds", [
+    ("Mr. John Smith left. John Smith's dog stayed, as Smith and John know.", "given surname given surname surname given"),
+    ("Dr. J. Smith called; A and J stay, Smith goes.", "initial surname surname"),
+    ("John A. Smith has a plan A. Smith and John met.", "given initial surname surname given"),
+    ("Richard Roe, Joseph Doe, Jennifer Poe and Elizabeth Loe", "given surname " * 4),
+    ("Mrs. Narendra Kumari saw Ludwig van Hoven at John Moe University. Kumari", "surname surname given surname given surname surname"),
+    ("Mr. James met Henry O'Neil-Roe; Plain Words And Paris stay", "surname given surname"),
+    ("Hans-Peter Moe's car", "given surname"),
+    ("Paul Moe Says Tax Cuts Help Moe", "given surname surname")])
+def test_whole_names(text, kinds):
+    """People are made up for the test."""
+    found = pii.replace(text, pii.Surrogates("a key"))
+    assert [e["kind"] for e in found["entities"]] == kinds.split()
+    new = {}
+    for e in found["entities"]:
+        value = text[e["start"]:e["end"]]
+        assert new.setdefault(value, e["surrogate"]) == e["surrogate"] != value
+
+
+def test_given_names_stand_in_one_list():
+    names = [name for names in given_names.GIVEN_NAMES.values() for name in names.split()]
+    assert [name for name, n in Counter(names).items() if n > 1] == []
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/", "<p>é</p>" * 40), (2, None, None), (3, "http://b/\r\nX: y", "<p>é</p>" * 40), (4, "c", "tiny"),
              (5, "d", "tiny"), (None, "e", "<p>é</p>" * 40), (6, "f", "z" * 3_000_000)]
