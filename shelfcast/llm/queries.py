@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import (decontaminate, line_dedup, lm_score, mixing, pii, quality, secret_scan, simhash,
                            warc)
+from shelfcast.llm.text import save
 from shelfcast.plans.workspace import shared_work_dir
 
 
@@ -70,10 +71,15 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def private_text(spark: SparkSession, folder: str, key: str = "set your own key") -> DataFrame:
-    """The documents with surrogates in place of personal data."""
-    private = pii.pseudonymise(read(spark, folder, "documents").select("doc_id", "text"), key)
-    return private.select("doc_id", F.size("private.entities").cast("long").alias("n_entities"), "private.text",
-                          "private.entities")
+    """The documents with surrogates in place of personal data.
+
+    ``n_collisions`` is the same in all rows: how many surrogates of the whole corpus stand for more than one value, and
+    values for more than one surrogate. It is 0 as long as people and numbers stay distinct and recognisable.
+    """
+    private = save(pii.pseudonymise(read(spark, folder, "documents").select("doc_id", "text"), key).select(
+        "doc_id", "private.*"), "private")
+    return private.select("doc_id", F.size("entities").cast("long").alias("n_entities"), "text", "entities",
+                          F.lit(pii.collisions(private).count()).cast("long").alias("n_collisions"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (components, decontaminate, given_names, line_dedup, lm_score, mixing, pii, quality, secret_scan,
-                           simhash, url_filter, warc)
+from shelfcast.llm import (components, decontaminate, given_names, line_dedup, lm_score, mixing, pii, quality, queries,
+                           secret_scan, simhash, url_filter, warc)
 
 WORDS = "lorem ipsum dolor sit amet consetetur sadipscing elitr sed diam nonumy eirmod tempor invidunt ut labore".split()
 PROSE = [" ".join(WORDS[(k * j + j // 5) % 16] + str(k * j % 7) for j in range(60)) + "." for k in range(1, 8)]
@@ -202,6 +202,18 @@ def test_given_names_stand_in_one_list():
     assert [name for name, n in Counter(names).items() if n > 1] == []
 
 
+def test_private_text_reports_collisions(spark, tmp_path, monkeypatch):
+    """People are made up for the test. A mapping that gives all surnames the same surrogate must show."""
+    rows = [(1, "Anna Schmidt met Robert Jones."), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r["n_collisions"] for r in queries.private_text(spark, str(tmp_path)).collect()} == {0}
+    whole = pii.pseudonymise
+    monkeypatch.setattr(pii, "pseudonymise", lambda docs, key: whole(docs, key).withColumn(
+        "private", F.struct("private.text", F.expr(
+            "transform(private.entities, e -> struct(e.kind, 'X' as surrogate, e.value_hash))").alias("entities"))))
+    assert {r["n_collisions"] for r in queries.private_text(spark, str(tmp_path)).collect()} == {2}
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/", "<p>é</p>" * 40), (2, None, None), (3, "http://b/\r\nX: y", "<p>é</p>" * 40), (4, "c", "tiny"),
              (5, "d", "tiny"), (None, "e", "<p>é</p>" * 40), (6, "f", "z" * 3_000_000)]
