@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (decontaminate, line_dedup, lm_score, mixing, pii, quality, secret_scan, simhash,
-                           warc)
+from shelfcast.llm import (decontaminate, language_id, line_dedup, lm_score, mixing, phrases, pii, quality, secret_scan,
+                           simhash, warc)
 from shelfcast.llm.text import save
 from shelfcast.plans.workspace import shared_work_dir
 
@@ -103,3 +103,17 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The training mixture: which documents to read in which epoch, block and order."""
     mixed = mixing.mix_sources(read(spark, folder, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "source", "mix.*")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that belong together most, for each language."""
+    return phrases.collocations(read(spark, folder, "documents"), max_words=3, min_count=10, top=2000)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones; the rest is held out."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.fit(docs.filter(~held_out))
+    return model.predict(docs).select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                                      F.col("language.score").alias("score"))
