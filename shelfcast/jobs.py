@@ -7,12 +7,14 @@ builds the master panel and other shared tables once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import BACKTEST_RUN, LIVE_RUN
 from shelfcast.operators import (diagnostics, exports, features, forecast_eval, inventory, panel, pricing, quality,
-                                 reconcile, reports, segmentation)
+                                 reconcile, reports, segmentation, stock_actions)
 from shelfcast.plans import forecaster
 from shelfcast.plans.workspace import RetailWorkspace
 from shelfcast.sources.tables import table_path
@@ -65,6 +67,25 @@ def reorder_now(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.purchase_orders(inventory.stock_status(ws.historical_policy(), ws.current_stock()))
 
 
+def store_transfer_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which units to move between stores before new ones are bought."""
+    return stock_actions.store_transfer_plan(stock_status(spark, source_dir))
+
+
+def purchase_order_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Today's reorder lines grouped into orders worth sending, written as CSV for the suppliers."""
+    ws = _ws(spark, source_dir)
+    batches = ws.publish(stock_actions.purchase_order_batches(reorder_now(spark, source_dir)), "purchase_orders")
+    batches.write.csv(f"{ws.table_path('purchase_orders_csv')}-{uuid.uuid4().hex[:8]}", header=True)
+    return batches
+
+
+def lost_sales_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand that stockouts have hidden, per run of empty days."""
+    ws = _ws(spark, source_dir)
+    return stock_actions.lost_sales_estimate(ws.master(), ws.raw("stock_counts"))
+
+
 # ----- layout and demand diagnostics -----------------------------------------------------
 
 def schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -505,6 +526,11 @@ def feed_store_day_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.store_day_totals(_feed_winners(spark, source_dir))
 
 
+def live_reorder_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Series that uploaded sales have brought down to their reorder point; read new uploads first."""
+    return stock_actions.reorder_alerts(stock_status(spark, source_dir), _feed_winners(spark, source_dir))
+
+
 def live_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = _ws(spark, source_dir)
     return feed.live_accuracy(_feed_winners(spark, source_dir), _live(ws))
@@ -552,6 +578,35 @@ def export_fact_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table("Fact_Inventory_Recommender")
 
 
+def refresh_planning_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all tables and views that reports read, switch to them at once, and count their rows by name."""
+    ws = _ws(spark, source_dir)
+    master, policy = ws.master(), ws.historical_policy()
+    abc, xyz = (ws.shared(name, lambda build=build: build(master)) for name, build in (
+        ("abc", segmentation.abc_classes), ("xyz", segmentation.xyz_classes)))
+    tables = {
+        "fact_daily_sales": panel.daily_sales_fact(ws.raw("sales_train")),
+        "dim_calendar_clean": ws.calendar_clean(),
+        "sku_intro_dates": diagnostics.series_lifespan(master),
+        "item_price_history": ws.price_history(),
+        "feature_lags": features.sales_lags(master),
+        "feature_rolling_stats": features.rolling_stats(master),
+        "inventory_abc_segmentation": abc,
+        "inventory_xyz_segmentation": xyz,
+        "inventory_abc_xyz_matrix": segmentation.abc_xyz_matrix(abc, xyz),
+        "inventory_safety_stock": policy,
+        "inventory_reorder_points": policy,
+        "inventory_eoq_policies": policy,
+        "inventory_current_status": inventory.stock_status(policy, ws.current_stock()),
+        "fact_executive_kpis": diagnostics.monthly_kpis(master, ws.raw("sell_prices")),
+    }
+    views = {"vw_master_retail_analytics": master,
+             "vw_model_feature_store": features.feature_store(master, ws.price_history())}
+    contents = ws.release({n: ("table", df) for n, df in tables.items()} | {n: ("view", df) for n, df in views.items()})
+    counts = [(r["relation_name"], r["relation_type"], spark.table(r["relation_name"]).count()) for r in contents.collect()]
+    return spark.createDataFrame(counts, "relation_name string, relation_type string, row_count long")
+
+
 def approx_demand_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.approx_demand_quantiles(_ws(spark, source_dir).master())
 

@@ -168,11 +168,14 @@ class RetailWorkspace:
 
     def stored(self, name: str) -> DataFrame | None:
         """The latest complete version of a published table, by whichever session; None if there is none."""
-        spark = self.spark
-        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.tables_dir()}/{name}/*/_SUCCESS")
-        files = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        versions = sorted(f.getPath().getParent().toString() for f in files or [])
-        return spark.read.parquet(versions[-1]) if versions else None
+        versions = self._complete(f"{self.tables_dir()}/{name}/*")
+        return self.spark.read.parquet(versions[-1]) if versions else None
+
+    def _complete(self, pattern: str) -> list[str]:
+        """Folders that match the pattern and were written to the end, oldest first."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(f.getPath().getParent().toString() for f in files or [])
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of table ``name`` and register it as a view; returns the table read back."""
@@ -185,5 +188,30 @@ class RetailWorkspace:
         back.createOrReplaceTempView(name)
         return back
 
+    def release(self, relations: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+        """Publish many relations at once: sessions see either all of the new ones or all of the old.
+
+        ``relations`` maps a name to its type ('table' or 'view') and its rows. All are written into a new folder, and a
+        list of them at last; a run that fails leaves no list, so that the release before stays in force. Returns the
+        list (relation_name, relation_type), with every relation registered by name.
+        """
+        folder = f"{self.tables_dir()}/releases/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        for name, (_, rows) in relations.items():
+            rows.write.parquet(f"{folder}/{name}")
+        self.spark.createDataFrame([(name, kind) for name, (kind, _) in relations.items()],
+                                   "relation_name string, relation_type string").coalesce(1).write.parquet(f"{folder}/contents")
+        return self.attach()
+
+    def attach(self) -> DataFrame | None:
+        """Register all relations of the latest complete release by name, in this session; None if there is none."""
+        releases = self._complete(f"{self.tables_dir()}/releases/*/contents")
+        if not releases:
+            return None
+        contents = self.spark.read.parquet(releases[-1])
+        for row in contents.collect():
+            self.spark.read.parquet(f"{os.path.dirname(releases[-1])}/{row['relation_name']}").createOrReplaceTempView(
+                row["relation_name"])
+        return contents
+
     def table_path(self, name: str) -> str:
         return os.path.join(self.run_dir(), name)
