@@ -1,7 +1,7 @@
 """Phrases whose words belong together, such as names and fixed expressions, found by exact counts over a whole corpus.
 
 Counting every phrase by its text would shuffle far more text than the corpus holds. Instead numpy hashes every run of words
-through prefix polynomials, and the shuffle adds up these 64-bit fingerprints alone, one phrase length after the other: a
+through prefix polynomials, and the shuffle adds up these 40-bit fingerprints alone, one phrase length after the other: a
 phrase can only be frequent if both its parts without the last and the first word are. The frequent fingerprints go back
 to the tasks as a bit table of fixed size, which may let a few rare phrases pass but never drops a frequent one.
 
@@ -26,6 +26,7 @@ from shelfcast.llm.text import save
 
 CHUNK = 4_000_000  # bytes of text handled at once; a longer text is handled alone
 HELD = 2_000_000  # fingerprints that a task adds up before it hands them on
+PRINT_BITS = 40  # of a fingerprint; fewer bits shuffle less, and collisions cost time but change no result
 BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -94,7 +95,8 @@ class _Words:
         for k in range(length - 1):
             whole &= self.joined[k:k + len(whole)]
         starts = np.flatnonzero(whole)
-        return starts, _mix(_runs(self.hashes, starts, length) + salt[self.doc[starts]])
+        prints = _mix(_runs(self.hashes, starts, length) + salt[self.doc[starts]])
+        return starts, prints >> np.uint64(64 - PRINT_BITS)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, pa.Array, np.ndarray]]:
@@ -121,7 +123,7 @@ def _passes(table: Broadcast | None, prints: np.ndarray) -> np.ndarray:
     if table is None:
         return np.ones(len(prints), bool)
     bits = table.value
-    spot = prints >> np.uint64(58 - int(len(bits)).bit_length() + 1)
+    spot = prints >> np.uint64(PRINT_BITS - 5 - len(bits).bit_length())
     return bits[spot >> np.uint64(6)] >> (spot & np.uint64(63)) & np.uint64(1) == 1
 
 
@@ -181,7 +183,8 @@ def _spell(tables: list[Broadcast]):
                     spelled = [words.distinct.take(pa.array(words.ids[place + k])) for k in range(length)]
                     text = pc.binary_join_element_wise(*spelled, " ") if length > 1 else spelled[0]
                     of = langs.indices.to_numpy()[words.doc[place]]
-                    yield _phrases(langs.dictionary.take(pa.array(of)), text, counts)
+                    order = pc.sort_indices(text)  # neighbours with equal beginnings compress well
+                    yield _phrases(langs.dictionary.take(pa.array(of)).take(order), text.take(order), counts[order.to_numpy()])
                     starts, prints = starts[~same], prints[~same]
 
     return run
@@ -193,9 +196,9 @@ def _phrases(lang: pa.Array, phrase: pa.Array, counts: np.ndarray) -> pa.RecordB
 
 def _bit_table(prints: DataFrame, bits: int) -> Broadcast:
     """A table of 2**bits bits in which the bit of every fingerprint is set; its size doesn't depend on the data."""
-    spot = F.shiftrightunsigned("print", 64 - bits)
-    found = prints.groupBy(F.shiftrightunsigned(spot, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(print, {64 - bits}) & 63 AS INT))")).alias("set")).toArrow()
+    spots = prints.select(F.shiftright("print", PRINT_BITS - bits).alias("spot"))
+    found = spots.groupBy(F.shiftright("spot", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(spot & 63 AS INT))")).alias("set")).toArrow()
     table = np.zeros(1 << bits - 6, np.uint64)
     table[found["at"].to_numpy()] = found["set"].to_numpy().view(np.uint64)
     return prints.sparkSession.sparkContext.broadcast(table)
