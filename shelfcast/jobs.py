@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import BACKTEST_RUN, LIVE_RUN
-from shelfcast.operators import (diagnostics, exports, features, forecast_eval, inventory, panel, pricing, quality,
-                                 reconcile, reports, segmentation, stock_actions)
+from shelfcast.operators import (diagnostics, exports, features, forecast_eval, inventory, method_choice, panel, pricing,
+                                 quality, reconcile, reports, segmentation, stock_actions)
 from shelfcast.plans import forecaster
 from shelfcast.plans.workspace import RetailWorkspace
 from shelfcast.sources.tables import table_path
@@ -422,6 +422,11 @@ def baseline_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.baseline_forecasts(m, features.exponential_smoothing(m))
 
 
+def choose_baseline_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best simple forecasting method of each series, by a backtest from three past dates."""
+    return method_choice.choose_baseline_method(_ws(spark, source_dir).master())
+
+
 # ----- historical store reports -------------------------------------------------------------
 
 def perishable_fractile(spark: SparkSession, source_dir: str) -> DataFrame:
