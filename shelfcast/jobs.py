@@ -713,3 +713,28 @@ def replenishment_run(spark: SparkSession, source_dir: str, horizon: int = 28) -
     summary = inventory.forecast_summary(rec, ws.raw("sell_prices"), ws.raw("calendar"))
     policy = inventory.inventory_policy(summary, ws.current_stock())
     return ws.publish(policy, "Fact_Inventory_Recommender_Run")
+
+
+def forecast_next_28_days(spark: SparkSession, source_dir: str, horizon: int = 28, max_trees: int = 1200) -> DataFrame:
+    """Daily forecasts of every series for the days after the history, stored as a new forecast run.
+
+    The accuracy on held-out history days and the model with its category codes are stored as well.
+    """
+    ws = _ws(spark, source_dir)
+    wide = panel.with_future_days(ws.raw("sales_train"), horizon)
+    rows = ws.shared("future_features", lambda: forecaster.with_codes(features.shifted_features(panel.enriched_panel(
+        wide, ws.raw("calendar"), ws.raw("sell_prices")), horizon), _codes(ws)))
+    last = max(int(c[2:]) for c in wide.columns if c.startswith("d_")) - horizon
+    day = F.substring("d", 3, 9).cast("int")
+    final, trial = ws.remember("model_future", lambda: forecaster.fit_for_future(rows, horizon, max_trees))
+    past = forecaster.without_gaps(rows.filter(F.col("sales").isNotNull() & (day > last - horizon)))
+    ws.publish(forecaster.accuracy(forecaster.predict(trial, past)), "future_holdout_accuracy")
+    folder = ws.table_path(f"model_future-{uuid.uuid4().hex[:8]}")
+    final.save(spark, folder)
+    _codes(ws).write.parquet(f"{folder}/codes")
+    future = forecaster.without_gaps(rows.filter(day > last))
+    start = future.agg(F.min("date")).first()[0]
+    run = forecaster.predict(final, future).select(
+        F.concat(F.lit("fc_"), F.date_format(F.lit(start), "yyyyMMdd"), F.lit("_model")).alias("run_id"), "store_id",
+        "item_id", "date", F.col("prediction").alias("predicted_sales"), F.current_timestamp().alias("created_at"))
+    return ws.publish(run, "forecast_runs").select("store_id", "item_id", "date", "predicted_sales")

@@ -59,6 +59,12 @@ def dedupe_wide(wide: DataFrame, partitions: int | None = None) -> DataFrame:
             .filter(F.col("_copy") == 1).drop("_copy"))
 
 
+def with_future_days(wide: DataFrame, days: int) -> DataFrame:
+    """The wide sales rows with empty cells for the ``days`` days after the last one."""
+    last = max(int(c[2:]) for c in day_columns(wide))
+    return wide.select("*", *[F.lit(None).cast("smallint").alias(f"d_{last + k}") for k in range(1, days + 1)])
+
+
 def unpivot_sales(wide: DataFrame, keep_nulls: bool = False, partitions: int | None = None) -> DataFrame:
     """Turn every ``d_N`` column into a row (six ids, day_num, sales).
 
