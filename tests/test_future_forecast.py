@@ -28,7 +28,7 @@ def test_every_series_gets_every_future_day(spark, tmp_path):
                         "store_id string, item_id string, wm_yr_wk int, sell_price double")}
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
-    found = jobs.forecast_next_28_days(spark, str(tmp_path), max_trees=60).collect()
+    found = jobs.forecast_next_28_days(spark, str(tmp_path), max_trees=25).collect()
     assert len(found) == len({tuple(r)[:3] for r in found}) == 8 * 28
     assert {r["date"] for r in found} == {FIRST + dt.timedelta(days=DAYS + k) for k in range(28)}
     assert all(r["predicted_sales"] >= 0 and math.isfinite(r["predicted_sales"]) for r in found)
