@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import BACKTEST_RUN, LIVE_RUN
-from shelfcast.operators import (diagnostics, exports, features, forecast_eval, inventory, method_choice, panel, pricing,
-                                 quality, reconcile, reports, segmentation, stock_actions)
+from shelfcast.operators import (diagnostics, exports, features, forecast_eval, inventory, method_choice, order_replay, panel,
+                                 pricing, quality, reconcile, reports, segmentation, stock_actions)
 from shelfcast.plans import forecaster
 from shelfcast.plans.workspace import RetailWorkspace
 from shelfcast.sources.tables import table_path
@@ -86,6 +86,17 @@ def lost_sales_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock_actions.lost_sales_estimate(ws.master(), ws.raw("stock_counts"))
 
 
+def replay_reorder_policy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the reorder policy would have served the last year of sales."""
+    ws = _ws(spark, source_dir)
+    return order_replay.replay_reorder_policy(ws.master(), ws.raw("sell_prices"))
+
+
+def plan_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On which of the next 28 days to order each series, and how much."""
+    return order_replay.plan_order_dates(inventory_policy(spark, source_dir), reconcile_proportional(spark, source_dir))
+
+
 # ----- layout and demand diagnostics -----------------------------------------------------
 
 def schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:
