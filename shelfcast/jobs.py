@@ -516,40 +516,66 @@ def feed_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.feed_arrival_lag(_ws(spark, source_dir).raw("sales_feed"))
 
 
+def _feed_folder(ws: RetailWorkspace) -> str:
+    return f"{ws.tables_dir()}/feed-by-day"
+
+
 def _uploads(ws: RetailWorkspace, source_dir: str) -> DataFrame:
     """All uploads, after new ones have been read; progress outlives the session."""
-    folder = f"{ws.tables_dir()}/feed"
+    folder = _feed_folder(ws)
     feed.store_uploads(ws.spark, table_path(source_dir, "sales_feed"), ws.series_attributes(), folder).awaitTermination()
     return feed.stored_uploads(ws.spark, folder)
 
 
-def _feed_winners(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed.winning_rows(feed.accepted_feed(_uploads(_ws(spark, source_dir), source_dir)))
+def _daily(ws: RetailWorkspace, source_dir: str, name: str, figures) -> DataFrame:
+    """A table of daily figures, after the days of new uploads have been brought up to date."""
+    _uploads(ws, source_dir)
+    feed.follow_days(ws.spark, _feed_folder(ws), name, figures).awaitTermination()
+    return feed.day_table(ws.spark, _feed_folder(ws), name)
 
 
 def sales_feed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merged feed rows (latest report wins); the daily fact with them and the rejected rows are written as tables."""
+    """Merged feed rows (latest report wins); the rejected rows are written as a table.
+
+    The view ``fact_daily_sales_merged`` is the daily fact with the merged rows. Only the days with uploads are stored anew.
+    """
     ws = _ws(spark, source_dir)
-    uploads = _uploads(ws, source_dir)
-    ws.publish(quality.rejected_rows(uploads), "sales_feed_quarantine")
-    winners = feed.winning_rows(feed.accepted_feed(uploads))
     fact = ws.master().select("store_id", "item_id", "date", "sales")
-    ws.publish(feed.merge_into_daily_fact(fact, winners), "fact_daily_sales_merged")
-    return winners
+
+    def merged(winners: DataFrame, days: list) -> DataFrame:
+        return feed.merge_into_daily_fact(fact.filter(F.col("date").isin(days)), winners).withColumnRenamed("date", "sale_date")
+
+    changed = _daily(ws, source_dir, "merged_sales", merged).withColumnRenamed("sale_date", "date")
+    same = fact.join(changed.select("date").distinct(), "date", "left_anti").withColumn("sales", F.col("sales").cast("int"))
+    same.unionByName(changed).createOrReplaceTempView("fact_daily_sales_merged")
+    uploads = feed.stored_uploads(spark, _feed_folder(ws))
+    ws.publish(quality.rejected_rows(uploads), "sales_feed_quarantine")
+    return feed.winning_rows(feed.accepted_feed(uploads))
 
 
 def feed_store_day_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return feed.store_day_totals(_feed_winners(spark, source_dir))
+    """Units per store and day; new uploads change the totals of their own days."""
+    return _daily(_ws(spark, source_dir), source_dir, "store_day_totals", lambda winners, days: feed.store_day_totals(winners))
 
 
 def live_reorder_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Series that uploaded sales have brought down to their reorder point; read new uploads first."""
-    return stock_actions.reorder_alerts(stock_status(spark, source_dir), _feed_winners(spark, source_dir))
+    """Series that uploaded sales have brought down to their reorder point; new uploads are read first."""
+    uploads = _uploads(_ws(spark, source_dir), source_dir)
+    return stock_actions.reorder_alerts(stock_status(spark, source_dir), feed.winning_rows(feed.accepted_feed(uploads)))
 
 
 def live_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy of the live forecast per store and day; new uploads change the figures of their own days."""
     ws = _ws(spark, source_dir)
-    return feed.live_accuracy(_feed_winners(spark, source_dir), _live(ws))
+    forecast = _live(ws)
+
+    def figures(winners: DataFrame, days: list) -> DataFrame:
+        return feed.live_accuracy(winners, forecast.filter(F.col("date").isin(days)))
+
+    reported = _daily(ws, source_dir, f"accuracy-{LIVE_RUN}", figures)
+    silent = forecast.join(reported.select(F.col("sale_date").alias("date")).distinct(), "date", "left_anti")
+    nothing = feed.winning_rows(feed.accepted_feed(feed.stored_uploads(spark, _feed_folder(ws)))).filter(F.lit(False))
+    return reported.unionByName(feed.live_accuracy(nothing, silent))
 
 
 # ----- loading, exports and publishing --------------------------------------------------------
