@@ -159,6 +159,50 @@ def test_secrets():
     assert secret_scan.scan(None) == secret_scan.scan("") == secret_scan.scan('client_secret_key = "changeme"') == []
 
 
+@pytest.mark.parametrize("text, secrets", [
+    ("<user><password>Zx81kQpw77</password></user>", ["Zx81kQpw77"]),
+    ('set("db.credentials", "Zx81kQpw77")', ["Zx81kQpw77"]),
+    ('os.environ["AUTH_PASS"] = "Zx81kQpw77"', ["Zx81kQpw77"]),
+    ('<add key="dbCredentials" value="Zx81kQpw77" />', ["Zx81kQpw77"]),
+    ("- name: DB_PWD\n  value: Zx81kQpw77\n- name: DB_USER\n  value: Ab81kQpw77", ["Zx81kQpw77"]),
+    ('pwd = "Zx8" + "1kQ" \\\n  "pw77"', ['Zx8" + "1kQ" \\\n  "pw77']),
+    ('pwd = (\n    "Zx81"\n    "kQpw77")\n"other"', ['Zx81"\n    "kQpw77']),
+    ("'pwd': 'Zx81kQpw77'\n'user': 'Ab81kQpw77'", ["Zx81kQpw77"]),
+    ('pwd = """Zx81kQpw77"""', ["Zx81kQpw77"]),
+    ('K = "Zx81kQpw77"\n# K = "Ab81kQpw77"\n/* K = "Cd81kQpw77"\n*/\npwd = K', ["Zx81kQpw77"]),
+    ('# pwd = "Zx81kQpw77"', ["Zx81kQpw77"]),
+    ('help = "say pwd = Zx81kQpw77 to enter"', []),
+    ("pwd = readTheFile99(path)", []),
+    ('log("the pwd was changed", user) or 5" wide, the users\' pwd: "Zx81kQpw77"', ["Zx81kQpw77"]),
+    ('pwd = "', []), ("pwd =", []), ("<pwd> </pwd>", []), ('("', []),
+])
+def test_assigned_secrets(text, secrets):
+    """Credentials are made up for the test."""
+    found = secret_scan.scan(text)
+    assert [text[a:b] for a, k, b in found if secret_scan.KINDS[k] == "literal"] == secrets
+
+
+def test_fixed_patterns_over_odd_rows(spark):
+    """Through Spark, against a search that knows nothing of assignments. Credentials are made up for the test."""
+    texts = [None, "", "token=abcdef", "PASSWD\': x.y=z-1", "api_key :  \"12345\"", "AKIA" + "Z" * 16, "AKIA" + "Z" * 15, "0f" * 12,
+             "0f" * 11 + "0", "é token: " + "0a" * 14, 'token = "a', "\\\"" * 100_000, "/* <!-- ( \" ' " * 30_000, "> " * 100_000, "a=" * 50_000]
+    rows = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string").withColumn("kind", F.lit("own"))
+    patterns = {"assign": r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                "access": r"AKIA([A-Z0-9]+)", "hex": r"([0-9a-f]+)"}
+    least = {"assign": 6, "access": 16, "hex": 24}
+
+    def plain(text):
+        found = [(m.start(), list(patterns).index(k), k, m.end()) for k, p in patterns.items()
+                 for m in re.finditer(p, text or "", re.I | re.A if k == "assign" else 0) if len(m[1]) >= least[k]]
+        return [(k, a, b) for a, _, k, b in sorted(found)]
+
+    got = secret_scan.find_secrets(rows).collect()
+    assert len(got) == 2 * len(texts) and {r["kind"] for r in got} == {"own"}
+    for r in got:
+        assert [tuple(s) for s in r["secrets"] if s["kind"] != "literal"] == plain(r["text"])
+    assert secret_scan.find_secrets(rows.limit(0)).collect() == []
+
+
 def test_surrogates(spark):
     """People and numbers are made up for the test."""
     texts = ["Anna Schmidt (anna.s@mail.example.com, +49 301 555 1234) met Robert Jones. Schmidt left 10.0.0.1.",
