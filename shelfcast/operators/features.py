@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -256,23 +257,22 @@ def rolling_features(df: DataFrame) -> DataFrame:
 def _ewma_adjusted(span: int):
     alpha = 2.0 / (span + 1.0)
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="mergesort")
-        x = pdf["lag_7"].astype("float64")
-        pdf["ewma_7"] = x.ewm(alpha=alpha, adjust=True, ignore_na=False).mean().where(
-            x.notna().cumsum() > 0)
-        return pdf
+    def fn(series: pa.Table) -> pa.Table:
+        series = series.sort_by("date")
+        x = series["lag_7"].to_pandas().astype("float64")
+        smooth = x.ewm(alpha=alpha, adjust=True, ignore_na=False).mean().where(x.notna().cumsum() > 0)
+        return series.append_column("ewma_7", pa.array(smooth, pa.float64(), from_pandas=True))
     return fn
 
 
 def ewma_feature(df: DataFrame, span: int = 7) -> DataFrame:
     """Bias-adjusted exponentially weighted mean of lag_7 over all earlier rows (span 7).
 
-    Weights follow row positions, NULL rows included. Each series is one pandas
-    group on the already clustered rows; every other column passes through.
+    Weights follow row positions, NULL rows included. Each series is one Arrow table
+    on the already clustered rows; every other column passes through unconverted.
     """
     schema = T.StructType(df.schema.fields + [T.StructField("ewma_7", T.DoubleType())])
-    return df.groupBy(*SERIES_KEY).applyInPandas(_ewma_adjusted(span), schema)
+    return df.groupBy(*SERIES_KEY).applyInArrow(_ewma_adjusted(span), schema)
 
 
 def activity_features(df: DataFrame, window: int = 14) -> DataFrame:
