@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import BACKTEST_RUN, LIVE_RUN
 from shelfcast.operators import (diagnostics, exports, features, forecast_eval, inventory, method_choice, order_replay, panel,
-                                 pricing, quality, reconcile, reports, segmentation, stock_actions)
+                                 pricing, promotions, quality, reconcile, reports, segmentation, stock_actions)
 from shelfcast.plans import forecaster
 from shelfcast.plans.workspace import RetailWorkspace
 from shelfcast.sources.tables import table_path
@@ -97,6 +97,26 @@ def plan_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_replay.plan_order_dates(inventory_policy(spark, source_dir), reconcile_proportional(spark, source_dir))
 
 
+def reconcile_stock_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing units and unbooked deliveries between each two stock counts, with the uploaded sales merged in."""
+    ws = _ws(spark, source_dir)
+    sales_feed_upsert(spark, source_dir)
+    return stock_actions.reconcile_stock_counts(ws.raw("stock_counts"), spark.table("fact_daily_sales_merged"),
+                                                ws.historical_policy())
+
+
+def plan_markdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The markdown that clears each overstocked series in time, and its cost."""
+    return promotions.plan_markdowns(inventory_policy(spark, source_dir), _ws(spark, source_dir).series_attributes(),
+                                     arc_elasticity(spark, source_dir))
+
+
+def review_promotions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every past promotion gained, and the dip that followed."""
+    ws = _ws(spark, source_dir)
+    return promotions.review_promotions(ws.master(), ws.price_history())
+
+
 # ----- layout and demand diagnostics -----------------------------------------------------
 
 def schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ count rows, not days: a dropped NULL cell shifts a lag.
 
 Two recursions have no built-in window form: exponential smoothing rounded at
 every step, and the bias-adjusted EWMA over all earlier rows. Both run per
-series with ``applyInPandas`` on the already-clustered rows (no extra
-shuffle), on a handful of columns.
+series in grouped functions on the already-clustered rows (no extra shuffle).
 """
 
 from __future__ import annotations
