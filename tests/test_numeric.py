@@ -2,7 +2,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from shelfcast.functions.numeric import div_round, sample_std_from_sums
+from shelfcast.functions.numeric import div_round, money_cents, sample_std_from_sums, to_cents
 
 
 def _half_away(fr: Fraction, digits: int) -> float:
@@ -29,3 +29,10 @@ def test_sample_std_from_integer_sums(spark):
     df = spark.createDataFrame([(n, s1, s2), (1, 4, 16)], "n long, s1 long, s2 long")
     got = [r[0] for r in df.select(sample_std_from_sums(F.col("n"), F.col("s1"), F.col("s2"))).collect()]
     assert abs(got[0] - want) < 1e-12 and got[1] is None
+
+
+def test_money_is_rounded_half_away_from_zero(spark):
+    df = spark.createDataFrame([(3, 0.125), (-3, 0.125), (1, 0.005), (2, 8.26), (0, 1.0), (1, None)], "n int, p double")
+    assert [r[0] for r in df.select(money_cents(F.col("n"), F.col("p"))).collect()] == [38, -38, 1, 1652, 0, None]
+    amounts = spark.createDataFrame([(0.29,), (-0.29,), (1.125,), (-1.125,), (0.0,), (None,)], "x double")
+    assert [r[0] for r in amounts.select(to_cents(F.col("x"))).collect()] == [29, -29, 113, -113, 0, None]

@@ -6,7 +6,8 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators import exports, forecast_eval, inventory, panel, segmentation
+from shelfcast.operators import exports, forecast_eval, inventory, panel, pricing, segmentation
+from shelfcast.plans.workspace import RetailWorkspace
 from shelfcast.sources import tables
 
 DAY = dt.date(2024, 1, 1)
@@ -66,7 +67,7 @@ def test_wrmsse_counts_forecasts_without_a_sales_record(spark):
 
 
 def test_series_stay_where_they_are_when_prices_are_large(spark, data_dir):
-    """From the unpivot on, neither the price join nor a series window moves the daily rows."""
+    """From the unpivot on, neither the price join nor a series window moves the daily rows, and the join doesn't sort them."""
     folder = f"{data_dir}/sf0.001"
     spark.catalog.clearCache()  # else the plan may read a panel that another test has cached
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -84,4 +85,25 @@ def test_series_stay_where_they_are_when_prices_are_large(spark, data_dir):
         for key in settings:
             spark.conf.unset(key)
     above = plan[:plan.index("Generate")]
-    assert "Window" in above and "SortMergeJoin" in above and "Exchange hashpartitioning" not in above
+    assert "Window" in above and "ShuffledHashJoin" in above and "Exchange hashpartitioning" not in above
+
+
+def _prices(spark):
+    return spark.createDataFrame([("S", "i", 202401, 2.0), ("S", "i", 202402, 3.0)],
+                                 "store_id string, item_id string, wm_yr_wk int, sell_price double")
+
+
+def test_elasticity_never_broadcasts_prices(spark):
+    """A price file is tiny beside its rows, so its size must not decide that all of them pass through the driver."""
+    sales = spark.createDataFrame([("S", "i", 202401, "C", 4), ("S", "i", 202402, "C", 2)],
+                                  "store_id string, item_id string, wm_yr_wk int, cat_id string, sales int")
+    found = pricing.arc_elasticity(sales, panel.price_history(_prices(spark)))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [("C", 1, -1.67)]
+
+
+def test_reports_compute_only_what_they_need_of_the_daily_panel(spark, data_dir):
+    workspace = RetailWorkspace(spark, f"{data_dir}/sf0.001")
+    spark.catalog.clearCache()
+    plan = workspace.master().groupBy("dept_id").agg(F.sum("sales"))._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "sell_price" not in plan
