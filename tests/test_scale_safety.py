@@ -102,6 +102,15 @@ def test_elasticity_never_broadcasts_prices(spark):
     assert [tuple(r) for r in found.collect()] == [("C", 1, -1.67)]
 
 
+def test_forecast_summary_never_broadcasts_prices(spark):
+    forecast = spark.createDataFrame([("S", "i", DAY, 4.0)], "store_id string, item_id string, date date, reconciled_sales double")
+    calendar = spark.createDataFrame([(DAY, 202401)], "date date, wm_yr_wk int")
+    found = inventory.forecast_summary(forecast, _prices(spark), calendar)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [store_id" in plan and plan.count("BroadcastHashJoin") <= 1  # the calendar may be sent whole
+    assert [tuple(r) for r in found.collect()] == [("S", "i", 4.0, 2.0, 2.0)]
+
+
 def test_reports_compute_only_what_they_need_of_the_daily_panel(spark, data_dir):
     workspace = RetailWorkspace(spark, f"{data_dir}/sf0.001")
     spark.catalog.clearCache()
