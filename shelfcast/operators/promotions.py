@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import STATUS_WARNING
+from shelfcast.operators.panel import join_series
 from shelfcast.sources.tables import SERIES_KEY
 
 WEEK_KEY = [*SERIES_KEY, "wm_yr_wk"]
@@ -22,7 +23,7 @@ def plan_markdowns(policy: DataFrame, categories: DataFrame, elasticity: DataFra
     largest is chosen. Series without forecast demand have no days to clear, and those without a price no cost.
     """
     per_category = elasticity.select("cat_id", F.col("avg_arc_price_elasticity").alias("_e"))
-    rows = policy.filter(F.col("status") == STATUS_WARNING).join(categories.select(*SERIES_KEY, "cat_id"), SERIES_KEY, "left")
+    rows = join_series(policy.filter(F.col("status") == STATUS_WARNING), categories.select(*SERIES_KEY, "cat_id"), "left")
     rows = rows.join(per_category, "cat_id", "left").withColumns({
         "excess_units": (F.col("current_stock") - F.col("reorder_point") - F.col("eoq_reorder_qty")).cast("long"),
         "_e": F.when(F.col("_e") <= 0, F.col("_e")).otherwise(0.0)})
