@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.inventory import historical_inventory_policy
+from shelfcast.operators.panel import join_series
 from shelfcast.sources.tables import SERIES_KEY
 
 
@@ -76,7 +77,7 @@ def replay_reorder_policy(master: DataFrame, prices: DataFrame, days: int = 364,
     point, quantity = F.col("reorder_point"), F.col("order_qty")
     sold = daily_demand(master, F.col("sales"), first, days)
     idle = F.array_repeat(F.lit(0).cast("long"), days)
-    played = policy.filter(point.isNotNull() & (quantity > 0)).join(sold, SERIES_KEY, "left").withColumn(
+    played = join_series(policy.filter(point.isNotNull() & (quantity > 0)), sold, "left").withColumn(
         "demand", F.coalesce("demand", idle)).withColumn("result", play(F.col("demand"), point + quantity, point, quantity, lead_days))
     total = F.aggregate("demand", F.lit(0).cast("long"), lambda a, b: a + b)
     return played.select(
@@ -101,7 +102,7 @@ def plan_order_dates(policy: DataFrame, forecast: DataFrame, first_day: str = "2
 
     orders = play(F.col("demand"), F.greatest(hundredths("current_stock"), F.lit(0)), hundredths("reorder_point"),
                   hundredths("eoq_reorder_qty"), lead_days)["orders"]
-    placed = policy.join(demand, SERIES_KEY).select(*SERIES_KEY, "eoq_reorder_qty", "sell_price", F.explode(orders).alias("order"))
+    placed = join_series(policy, demand).select(*SERIES_KEY, "eoq_reorder_qty", "sell_price", F.explode(orders).alias("order"))
     date = F.date_add(first, F.col("order.day"))
     return placed.select(
         *SERIES_KEY, date.alias("order_date"), F.date_add(date, lead_days).alias("arrival_date"),

@@ -40,6 +40,7 @@ def tables(spark, tmp_path_factory):
 
 RESULTS = {  # the result and its number of rows
     "plan_markdowns": (lambda t: promotions.plan_markdowns(t.policy, t.attrs, t.elasticity), 1),
+    "plan_order_dates": (lambda t: order_replay.plan_order_dates(t.policy, t.reconciled), 1),
 }
 
 
