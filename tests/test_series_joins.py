@@ -42,6 +42,7 @@ RESULTS = {  # the result and its number of rows
     "plan_markdowns": (lambda t: promotions.plan_markdowns(t.policy, t.attrs, t.elasticity), 1),
     "plan_order_dates": (lambda t: order_replay.plan_order_dates(t.policy, t.reconciled), 1),
     "policy_scenario_sweep": (lambda t: inventory.policy_scenario_sweep(t.summary, t.stock, t.scenarios), 2),
+    "class_service_policy": (lambda t: inventory.class_service_policy(t.summary, t.stock, t.abc), 2),
 }
 
 
