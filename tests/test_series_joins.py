@@ -44,6 +44,7 @@ RESULTS = {  # the result and its number of rows
     "policy_scenario_sweep": (lambda t: inventory.policy_scenario_sweep(t.summary, t.stock, t.scenarios), 2),
     "class_service_policy": (lambda t: inventory.class_service_policy(t.summary, t.stock, t.abc), 2),
     "critical_alerts": (lambda t: reports.critical_alerts(t.policy), 1),
+    "export_fact_tables": (lambda t: t.reconciled, 56),
 }
 
 
