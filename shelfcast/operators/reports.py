@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.panel import join_series
 from shelfcast.sources.tables import SERIES_KEY
 
 
@@ -34,7 +35,7 @@ def critical_alerts(policy: DataFrame) -> DataFrame:
 
 def status_by_department(policy: DataFrame, attrs: DataFrame) -> DataFrame:
     """Series count per department and status word, zero-filled (a pivot with fixed values)."""
-    j = policy.join(attrs.select(*SERIES_KEY, "dept_id"), SERIES_KEY, "inner")
+    j = join_series(policy, attrs.select(*SERIES_KEY, "dept_id"))
     word = F.split(F.col("status"), ":").getItem(0)
     piv = j.withColumn("_w", word).groupBy("dept_id").pivot("_w", ["CRITICAL", "OPTIMAL", "WARNING"]).count()
     return piv.select("dept_id", *[F.coalesce(F.col(w), F.lit(0)).cast("long").alias(f"{w.lower()}_count")

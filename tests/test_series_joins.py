@@ -45,6 +45,7 @@ RESULTS = {  # the result and its number of rows
     "class_service_policy": (lambda t: inventory.class_service_policy(t.summary, t.stock, t.abc), 2),
     "critical_alerts": (lambda t: reports.critical_alerts(t.policy), 1),
     "export_fact_tables": (lambda t: t.reconciled, 56),
+    "status_by_department": (lambda t: reports.status_by_department(t.policy, t.attrs), 1),
 }
 
 
