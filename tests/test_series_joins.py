@@ -46,6 +46,7 @@ RESULTS = {  # the result and its number of rows
     "critical_alerts": (lambda t: reports.critical_alerts(t.policy), 1),
     "export_fact_tables": (lambda t: t.reconciled, 56),
     "status_by_department": (lambda t: reports.status_by_department(t.policy, t.attrs), 1),
+    "status_distribution": (lambda t: reports.status_distribution(t.policy), 2),
 }
 
 
