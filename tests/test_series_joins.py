@@ -47,6 +47,7 @@ RESULTS = {  # the result and its number of rows
     "export_fact_tables": (lambda t: t.reconciled, 56),
     "status_by_department": (lambda t: reports.status_by_department(t.policy, t.attrs), 1),
     "status_distribution": (lambda t: reports.status_distribution(t.policy), 2),
+    "network_kpis": (lambda t: reports.network_kpis(t.policy), 1),
 }
 
 
