@@ -48,6 +48,7 @@ RESULTS = {  # the result and its number of rows
     "status_by_department": (lambda t: reports.status_by_department(t.policy, t.attrs), 1),
     "status_distribution": (lambda t: reports.status_distribution(t.policy), 2),
     "network_kpis": (lambda t: reports.network_kpis(t.policy), 1),
+    "newsvendor_fractile": (lambda t: inventory.newsvendor_fractile(t.summary, t.attrs), 2),
 }
 
 
