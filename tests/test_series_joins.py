@@ -50,6 +50,7 @@ RESULTS = {  # the result and its number of rows
     "network_kpis": (lambda t: reports.network_kpis(t.policy), 1),
     "newsvendor_fractile": (lambda t: inventory.newsvendor_fractile(t.summary, t.attrs), 2),
     "newsvendor_quantity": (lambda t: inventory.newsvendor_quantity(inventory.newsvendor_fractile(t.summary, t.attrs), t.summary), 2),
+    "inventory_policy": (lambda t: t.policy, 2),
 }
 
 
