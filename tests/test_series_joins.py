@@ -51,6 +51,7 @@ RESULTS = {  # the result and its number of rows
     "newsvendor_fractile": (lambda t: inventory.newsvendor_fractile(t.summary, t.attrs), 2),
     "newsvendor_quantity": (lambda t: inventory.newsvendor_quantity(inventory.newsvendor_fractile(t.summary, t.attrs), t.summary), 2),
     "inventory_policy": (lambda t: t.policy, 2),
+    "item_policy_lookup": (lambda t: reports.item_policy_lookup(t.policy), 1),
 }
 
 
