@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shelfcast.operators import panel
+from shelfcast.sources.tables import ID_COLUMNS
 
 IDS = "id string, item_id string, dept_id string, cat_id string, store_id string, state_id string"
 
@@ -64,3 +65,14 @@ def test_price_history_rolling_reference(spark):
     assert h[202002].is_on_sale == 1 and h[202003].is_on_sale == 0 and h[202003].price_discount_pct is None
     # a 3-row frame: week 5 sees weeks 3..5
     assert h[202005].rolling_max_52wk_price == 12.0 and h[202005].price_discount_pct == 25.0
+
+
+def test_wide_file_is_read_in_blocks_of_days(spark, tmp_path):
+    """Spark's code for a row of thousands of columns is too long to compile, so no scan may read that many."""
+    days = [n for n in range(1, 701) if n != 350]  # one day has no column
+    ids = [F.lit(v).alias(c) for c, v in zip(ID_COLUMNS, ("i_S", "i", "D", "C", "S", "X"))]
+    cells = [F.lit(None if n == 400 else n).cast("smallint").alias(f"d_{n}") for n in days]
+    spark.range(2).select(*ids, *cells).write.parquet(f"{tmp_path}/sales")  # the row comes twice
+    fact = panel.daily_sales_fact(spark.read.parquet(f"{tmp_path}/sales"), partitions=2)
+    assert fact._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 3
+    assert sorted((r["day_num"], r["sales"]) for r in fact.collect()) == [(n, n) for n in days if n != 400]
