@@ -6,7 +6,7 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators import exports, forecast_eval, inventory, panel, pricing, segmentation
+from shelfcast.operators import exports, forecast_eval, inventory, panel, pricing, reconcile, segmentation
 from shelfcast.plans.workspace import RetailWorkspace
 from shelfcast.sources import tables
 
@@ -116,3 +116,13 @@ def test_reports_compute_only_what_they_need_of_the_daily_panel(spark, data_dir)
     spark.catalog.clearCache()
     plan = workspace.master().groupBy("dept_id").agg(F.sum("sales"))._jdf.queryExecution().executedPlan().toString()
     assert "Generate" in plan and "sell_price" not in plan
+
+
+def test_top_down_shares_read_the_sales_three_times_at_most(spark, tmp_path):
+    """The daily rows are by far the largest input: once for a series' share, once for its store's, once for the store's days."""
+    sales = [("S", "i", DAY, 3), ("S", "j", DAY, 1), ("S", "k", DAY - dt.timedelta(40), 9), ("T", "i", DAY - dt.timedelta(40), 2)]
+    spark.createDataFrame(sales, "store_id string, item_id string, date date, sales int").write.parquet(f"{tmp_path}/sales")
+    found = reconcile.reconcile_top_down(spark.read.parquet(f"{tmp_path}/sales"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") <= 3
+    assert {(r["store_id"], r["item_id"]): (r["share"], r["top_down_forecast"]) for r in found.collect()} == {
+        ("S", "i"): (0.75, 3.0), ("S", "j"): (0.25, 1.0), ("S", "k"): (0.0, 0.0)}
