@@ -76,3 +76,29 @@ def test_wide_file_is_read_in_blocks_of_days(spark, tmp_path):
     fact = panel.daily_sales_fact(spark.read.parquet(f"{tmp_path}/sales"), partitions=2)
     assert fact._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 3
     assert sorted((r["day_num"], r["sales"]) for r in fact.collect()) == [(n, n) for n in days if n != 400]
+
+
+def test_prices_are_looked_up_once_a_week(spark):
+    """A series meets its prices before its days become rows, and the panel has the rows of a join day by day."""
+    days = [n for n in range(1, 401) if n != 30]  # one day has no column
+    rows = [(item, *[None if n == 9 else n % 5 - 1 for n in days]) for item in ("A", "A", "B")]  # A's row comes twice
+    wide = spark.createDataFrame(rows, "item_id string, " + ", ".join(f"d_{n} smallint" for n in days)).select(
+        F.concat("item_id", F.lit("_S")).alias("id"), "item_id", F.lit("D").alias("dept_id"), F.lit("C").alias("cat_id"),
+        F.lit("S").alias("store_id"), F.lit("CA").alias("state_id"), *[f"d_{n}" for n in days])
+    # days 21 to 27 have no week, day 5 comes twice, and the last days have no sales
+    calendar = spark.range(1, 411).union(spark.range(5, 6)).select(
+        F.expr("date_add(DATE'2019-01-01', CAST(id AS INT))").alias("date"),
+        F.expr("CASE WHEN id NOT BETWEEN 21 AND 27 THEN CAST(id AS INT) DIV 7 END").alias("wm_yr_wk"),
+        F.lit(1).alias("wday"), F.lit(1).alias("month"), F.lit(2019).alias("year"), F.concat(F.lit("d_"), "id").alias("d"),
+        *[F.lit(None).cast("string").alias(c) for c in ("event_name_1", "event_type_1", "event_name_2", "event_type_2")],
+        *[(F.col("id") % 2).alias(c) for c in ("snap_CA", "snap_TX", "snap_WI")])
+    prices = spark.range(0, 60, 2).select(F.lit("S").alias("store_id"), F.lit("A").alias("item_id"), F.col("id").cast("int").alias(
+        "wm_yr_wk"), F.when(F.col("id") != 4, F.col("id") + 0.25).alias("sell_price"))
+    clean = panel.clean_calendar(calendar)
+    found = panel.master_panel_by_week(wide, clean, prices, 3)
+    by_day = panel.master_panel(panel.daily_sales_fact(wide, 3), clean, prices)
+    assert found.columns == by_day.columns == panel.MASTER_COLUMNS and found.dtypes == by_day.dtypes
+    assert found.count() == 2 * (len(days) - 1 + 1)
+    assert sorted(map(str, found.collect())) == sorted(map(str, by_day.collect()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[:plan.index("Generate explode")]
